@@ -61,4 +61,4 @@ def cyclical_time(ts, with_minutes: bool = True) -> dict[str, Column]:
 
 def add_minutes(ts, minutes) -> Column:
     """``ts`` plus a whole number of minutes, keeping the timestamp type."""
-    return F.timestampadd("MINUTE", col_of(minutes), col_of(ts))
+    return F.timestamp_add("MINUTE", col_of(minutes), col_of(ts))
