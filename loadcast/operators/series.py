@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.config import BLOCK_ROWS, KEY, TS
+from loadcast.runtime import cut_lineage
 
 RN = "rn"
 BLOCK = "_blk"
@@ -147,3 +148,22 @@ def forward_fill(rows: DataFrame, cols: list[str], key: str = KEY,
         })
     drop = [f"_{p}_{c}" for c in cols for p in ("ff", "carry", "first")]
     return out.drop(BLOCK, *drop)
+
+
+def text_rank(df: DataFrame, col: str, name: str) -> DataFrame:
+    """``name``: the 0-based rank of each distinct ``col`` value in code-point order.
+
+    The distinct values are range-partitioned, ranked inside each partition,
+    and offset by the sizes of the earlier partitions, so no single task
+    sorts them all. The partition tags are checkpointed so that both uses
+    of them see the same partitioning.
+    """
+    tagged = cut_lineage(df.select(col).distinct().repartitionByRange(col)
+                         .withColumn("_pid", F.spark_partition_id()))
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(col)) - 1)
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return local.join(F.broadcast(offsets), "_pid").select(
+        col, (F.col("_off") + F.col("_local")).cast("int").alias(name))
