@@ -15,6 +15,7 @@ FEEDS = ("meter_readings", "device_power", "station_weather", "load_records",
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
+    con.execute("SET enable_progress_bar = false")
     for name in FEEDS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -54,6 +55,10 @@ def _sort_key(row):
 def assert_matches(spark_df, folder: str, sql: str, key=None, rel=1e-9, abs_=1e-6):
     """Assert the Spark DataFrame equals the SQL result as a multiset of rows."""
     got = spark_df.toPandas()
+    # Integer columns with NULLs arrive as float NaN; NaN cannot occur in them.
+    for f in spark_df.schema.fields:
+        if f.dataType.typeName() in ("integer", "long", "short", "byte"):
+            got[f.name] = got[f.name].astype(object).where(got[f.name].notna(), None)
     want = duck(folder, sql)
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns), (cols, list(want.columns))
