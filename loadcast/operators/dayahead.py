@@ -21,7 +21,7 @@ from loadcast.operators.calendar import with_holiday_flag
 from loadcast.operators.cleaning import sigma_clip
 from loadcast.operators import series
 from loadcast.operators import windows as win
-from loadcast.runtime import bounded_broadcast
+from loadcast.runtime import bounded_broadcast, cut_lineage
 
 LOAD = "load"
 
@@ -156,10 +156,10 @@ def pooled_features(records: DataFrame, holidays: DataFrame) -> DataFrame:
         **cyclical_time(POOLED_TS, with_minutes=False),
         "temp_squared": temp_squared("temp"),
     })
-    feats = sigma_clip(feats, LOAD)
+    feats = cut_lineage(sigma_clip(feats, LOAD))
     numeric = [c for c in POOLED_FEATURES if c != "station_enc"]
     feats = series.forward_fill(feats, [LOAD, *numeric]).drop(series.RN)
-    feats = feats.na.drop(subset=[LOAD, *numeric])
+    feats = cut_lineage(feats.na.drop(subset=[LOAD, *numeric]))
     codes = series.text_rank(feats, KEY, "station_enc")
     return feats.join(bounded_broadcast(codes), KEY).select(
         KEY, POOLED_TS, LOAD, *POOLED_FEATURES)

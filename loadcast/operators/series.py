@@ -39,11 +39,15 @@ def number_rows(df: DataFrame, key: str = KEY, order: str = TS) -> NumberedSerie
     """Add ``rn``: the 0-based position of each row by ``order`` within ``key``.
 
     ``(key, order)`` must be unique. Day buckets bound the sort of each task;
-    the cumulative offsets are computed on the small (station, day) count table.
+    the cumulative offsets are computed on the small (station, day) count
+    table, which is read off the numbered rows so that the input is scanned
+    and shuffled once.
     """
     bucket = "_day"
     rows = df.withColumn(bucket, F.to_date(F.col(order)))
-    per_day = rows.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    local = rows.withColumn("_local", F.row_number().over(
+        Window.partitionBy(key, bucket).orderBy(order)) - 1)
+    per_day = local.groupBy(key, bucket).agg((F.max("_local") + 1).alias("_n"))
     offsets = per_day.select(
         key, bucket,
         F.coalesce(
@@ -52,10 +56,8 @@ def number_rows(df: DataFrame, key: str = KEY, order: str = TS) -> NumberedSerie
                 .rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_off"),
     )
-    local = Window.partitionBy(key, bucket).orderBy(order)
     numbered = (
-        rows.withColumn("_local", F.row_number().over(local) - 1)
-        .join(offsets, [key, bucket])
+        local.join(offsets, [key, bucket])
         .withColumn(RN, (F.col("_off") + F.col("_local")).cast("long"))
         .drop(bucket, "_off", "_local")
     )
@@ -123,30 +125,33 @@ def forward_fill(rows: DataFrame, cols: list[str], key: str = KEY,
 
     No distance limit: a block's missing prefix takes the last value of
     earlier blocks from a small per-block summary. With ``backfill`` a NULL
-    with no earlier value takes the station's first non-NULL value.
+    with no earlier value takes the station's first non-NULL value. The
+    summary is read off the windowed rows, so the input is shuffled once.
     """
     blocked = rows.withColumn(BLOCK, F.floor(F.col(RN) / block_rows).cast("long"))
     upto = block_window(key).rowsBetween(Window.unboundedPreceding, 0)
-    local = blocked.withColumns({f"_ff_{c}": F.last(c, ignorenulls=True).over(upto) for c in cols})
-    summary = blocked.groupBy(key, BLOCK).agg(*[
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.col(RN))).alias(f"_last_{c}") for c in cols
-    ])
+    whole = block_window(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = blocked.withColumns({
+        **{f"_ff_{c}": F.last(c, ignorenulls=True).over(upto) for c in cols},
+        **{f"_bl_{c}": F.last(c, ignorenulls=True).over(whole) for c in cols},
+        **({f"_bf_{c}": F.first(c, ignorenulls=True).over(whole) for c in cols} if backfill else {}),
+    })
+    summary = local.groupBy(key, BLOCK).agg(
+        *[F.first(f"_bl_{c}").alias(f"_last_{c}") for c in cols],
+        *([F.first(f"_bf_{c}").alias(f"_head_{c}") for c in cols] if backfill else []))
     earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    station = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     carry = summary.select(key, BLOCK, *[
         F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in cols
-    ])
+    ], *([F.first(f"_head_{c}", ignorenulls=True).over(station).alias(f"_first_{c}")
+          for c in cols] if backfill else []))
     out = local.join(carry, [key, BLOCK], "left").withColumns({
-        c: F.coalesce(F.col(f"_ff_{c}"), F.col(f"_carry_{c}")) for c in cols
+        c: F.coalesce(F.col(f"_ff_{c}"), F.col(f"_carry_{c}"),
+                      *([F.col(f"_first_{c}")] if backfill else []))
+        for c in cols
     })
-    if backfill:
-        # Leading gaps take the first non-NULL value of the station.
-        firsts = blocked.groupBy(key).agg(*[
-            F.min_by(c, F.when(F.col(c).isNotNull(), F.col(RN))).alias(f"_first_{c}") for c in cols
-        ])
-        out = out.join(firsts, key, "left").withColumns({
-            c: F.coalesce(F.col(c), F.col(f"_first_{c}")) for c in cols
-        })
-    drop = [f"_{p}_{c}" for c in cols for p in ("ff", "carry", "first")]
+    drop = [f"_{p}_{c}" for c in cols for p in ("ff", "bl", "bf", "carry", "first")]
     return out.drop(BLOCK, *drop)
 
 

@@ -33,16 +33,25 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/loadcast/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint into the shared folder so retries restart from stored rows."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Later stages and retries start from the stored rows, and the optimizer
+    sees a plain scan instead of the whole upstream plan.
+    """
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
-    Larger inputs are returned unchanged so the planner uses a shuffle join.
+    The table is checkpointed first so that counting it and joining it run
+    its plan once. Larger inputs are returned (checkpointed) without the
+    hint, so the planner uses a shuffle join.
     """
+    df = cut_lineage(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
