@@ -35,16 +35,18 @@ class NumberedSeries:
     order: str
 
 
-def number_rows(df: DataFrame, key: str = KEY, order: str = TS) -> NumberedSeries:
+def number_rows(df: DataFrame, key: str = KEY, order: str = TS,
+                bucket_of: Column | None = None) -> NumberedSeries:
     """Add ``rn``: the 0-based position of each row by ``order`` within ``key``.
 
-    ``(key, order)`` must be unique. Day buckets bound the sort of each task;
-    the cumulative offsets are computed on the small (station, day) count
-    table, which is read off the numbered rows so that the input is scanned
-    and shuffled once.
+    ``(key, order)`` must be unique. Buckets (days of ``order`` unless
+    ``bucket_of`` gives another expression that grows with ``order``) bound
+    the sort of each task; the cumulative offsets are computed on the small
+    (station, bucket) count table, which is read off the numbered rows so
+    that the input is scanned and shuffled once.
     """
     bucket = "_day"
-    rows = df.withColumn(bucket, F.to_date(F.col(order)))
+    rows = df.withColumn(bucket, F.to_date(F.col(order)) if bucket_of is None else bucket_of)
     local = rows.withColumn("_local", F.row_number().over(
         Window.partitionBy(key, bucket).orderBy(order)) - 1)
     per_day = local.groupBy(key, bucket).agg((F.max("_local") + 1).alias("_n"))

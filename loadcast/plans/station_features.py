@@ -442,3 +442,10 @@ WHERE station_ref_id = (SELECT min(station_ref_id) FROM meter_readings) GROUP BY
 STATION_INFO_SQL = f"""WITH {MERGED_SERIES_CTE}
 SELECT station_ref_id, count(*) AS data_points, greatest(count(*) - 1343, 0) AS training_samples
 FROM merged GROUP BY station_ref_id"""
+
+
+def selection_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Seeded per-station sample of merged rows for feature ranking."""
+    from loadcast.operators.sampling import selection_sample as draw
+
+    return draw(merged_series(spark, folder), seed=seed)
