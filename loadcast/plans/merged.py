@@ -41,6 +41,17 @@ def device_power_sums(spark: SparkSession, folder: str) -> DataFrame:
         KEY, TS, "send_sum", "use_sum", "devices")
 
 
+def merge_station_power_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming merge over the meter and device feeds of ``folder``
+    into a fresh target folder and return the resulting table."""
+    from loadcast.streaming.merge_stream import current_series, run_merge_stream
+
+    root = new_table_path(spark, "merge_stream")
+    run_merge_stream(spark, folder, folder, root, meter_files="meter_readings.parquet",
+                     device_files="device_power.parquet")
+    return current_series(spark, root)
+
+
 # Latest meter reading per slot, latest device report per device and slot,
 # summed per slot and joined on station and exact time.
 MERGED_SERIES_CTE = """
@@ -65,3 +76,8 @@ latest_meter AS (
 MERGED_SERIES_SQL = f"WITH {MERGED_SERIES_CTE} SELECT * FROM merged"
 
 DEVICE_POWER_SUMS_SQL = f"WITH {MERGED_SERIES_CTE} SELECT * FROM device_sums"
+
+# The streaming merge over every row that arrived within six days of its slot.
+MERGED_SERIES_STREAM_SQL = MERGED_SERIES_SQL.replace(
+    "FROM meter_readings", "FROM meter_readings WHERE ingested_at <= ts + INTERVAL 6 DAY").replace(
+    "SELECT * FROM device_power", "SELECT * FROM device_power WHERE ingested_at <= ts + INTERVAL 6 DAY")
