@@ -1,7 +1,7 @@
 """Default parameters of the load-forecasting workload.
 
-The values below are the defaults of the original single-station tools and
-must stay as they are for results to agree with them.
+The values below are the workload's defaults: feature windows, thresholds,
+loss weights and the model search space.
 """
 
 KEY = "station_ref_id"
