@@ -449,3 +449,10 @@ def selection_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     from loadcast.operators.sampling import selection_sample as draw
 
     return draw(merged_series(spark, folder), seed=seed)
+
+
+def stl_decompose(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust weekly STL components of both gap-filled targets per station."""
+    from loadcast.operators.stl import stl_per_station
+
+    return stl_per_station(forward_backward_fill(spark, folder))
