@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/loadcast/{name}/{uuid.uuid4().hex}"
 
 
+# Paths of the tables that ``cut_lineage`` wrote for frames still in use.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
@@ -42,7 +47,18 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_table_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def release(df: DataFrame) -> None:
+    """Delete the table that ``cut_lineage`` wrote for ``df``; nothing may read it any more."""
+    path = _written.pop(df, None)
+    if path:
+        spark = df.sparkSession
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
