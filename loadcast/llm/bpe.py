@@ -13,6 +13,7 @@ import json
 import re
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -21,6 +22,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 WORD_END = "</w>"
 # Words whose ids a task remembers; the memory is emptied when full.
@@ -137,6 +139,14 @@ class WordCodec:
                     self.known[word] = flat[start:stop]
                     start = stop
 
+    def chunk_words(self, chunk: str) -> list[str]:
+        """Words of a run without white space; most are letters, perhaps with one sign behind."""
+        if chunk.isalpha():
+            return [chunk]
+        if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
+            return [chunk[:-1], chunk[-1]]
+        return self.words(chunk)
+
     def chunks(self, text: str | None) -> list[str]:
         """The runs of a text between white space, normalised, and its special tokens."""
         out = []
@@ -156,7 +166,7 @@ class WordCodec:
             self.known.clear()
         self.known.update((token, np.int32(i).tobytes()) for token, i in self.special.items())
         split = [self.chunks(text) for text in texts]
-        new = {chunk: self.words(chunk) for chunk in set(chain.from_iterable(split)).difference(self.known)}
+        new = {chunk: self.chunk_words(chunk) for chunk in set(chain.from_iterable(split)).difference(self.known)}
         self.learn(list(set(chain.from_iterable(new.values())).difference(self.known)))
         known = self.known
         for chunk, words in new.items():
@@ -217,6 +227,30 @@ def decode_documents(docs: DataFrame, path: str, ids: str = "token_ids", text: s
     return docs.withColumn(text, decoder(docs.sparkSession, path)(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, path: str, keep: list[str], text: str = "text") -> DataFrame:
+    """``keep``, ``token_ids`` and the text they ``decoded`` to, for every row of ``docs``.
+
+    One pass over the texts, in small steps, so that few results are in memory
+    at a time. Null and empty texts have no ids and decode to an empty text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(read_definition(path))
+
+    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = codec(shared.value)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                part = batch.iloc[at:at + TEXTS]
+                ids = own.encode(list(part["_text"]))
+                yield part.drop(columns="_text").assign(
+                    token_ids=pd.Series(ids, part.index, dtype=object),
+                    decoded=pd.Series([own.decode(i.tolist()) for i in ids], part.index, dtype=object))
+
+    rows = docs.select(*keep, F.col(text).alias("_text"))
+    schema = StructType([*rows.schema.fields[:-1], StructField("token_ids", ArrayType(IntegerType())),
+                         StructField("decoded", StringType())])
+    return rows.mapInPandas(coded, schema)
+
+
 def ids_digest(ids: Column) -> Column:
     """SHA-256 of the decimal ids joined by one space."""
     return F.sha2(F.array_join(ids.cast("array<string>"), " "), 256)

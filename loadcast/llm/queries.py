@@ -62,8 +62,7 @@ def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None
 
 def token_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Token count, ids, and digests of ids and decoded text for every row of ``docs``."""
-    path = tokenizer_file(WORD_VOCABULARY, tokenizers)
-    found = bpe.decode_documents(bpe.encode_documents(docs.select("doc_id", "text"), path), path)
+    found = bpe.round_trip(docs, tokenizer_file(WORD_VOCABULARY, tokenizers), keep=["doc_id"])
     return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         bpe.ids_digest(F.col("token_ids")).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"), "token_ids")
