@@ -88,7 +88,5 @@ SEARCH_SPACE = {
 }
 MAX_RANDOM_TRIALS = 100
 
-# Largest row count a side may have to be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
 # Rows per block of an ordered series; windows run per (station, block).
 BLOCK_ROWS = 1 << 16

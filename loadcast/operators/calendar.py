@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.config import HOLIDAY_PROXIMITY, TS
 from loadcast.functions import calendar as cal
-from loadcast.runtime import bounded_broadcast
+from loadcast.runtime import cut_lineage
 
 
 def holiday_days(holidays: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def with_holiday_flag(df: DataFrame, holidays: DataFrame, ts: str = TS) -> DataF
     The calendar is tiny and does not grow with the fleet; it is broadcast
     after a size check.
     """
-    days = bounded_broadcast(holiday_days(holidays).withColumn("_hit", F.lit(1)))
+    days = cut_lineage(holiday_days(holidays).withColumn("_hit", F.lit(1)))
     return (df.join(days, F.to_date(F.col(ts)) == F.col("_hday"), "left")
             .withColumn("is_holiday", F.coalesce(F.col("_hit"), F.lit(0)).cast("int"))
             .drop("_hday", "_hit"))
@@ -54,5 +54,5 @@ def with_holiday_proximity_days(df: DataFrame, holidays: DataFrame, ts: str = TS
     names = [f"before_holiday_{n}" for n in offsets] + [f"after_holiday_{n}" for n in offsets]
     wide = marks.groupBy("_d").agg(*[
         F.max(F.when(F.col("_f") == n, 1)).alias(n) for n in names])
-    out = df.join(bounded_broadcast(wide), F.to_date(F.col(ts)) == F.col("_d"), "left").drop("_d")
+    out = df.join(cut_lineage(wide), F.to_date(F.col(ts)) == F.col("_d"), "left").drop("_d")
     return out.withColumns({n: F.coalesce(F.col(n), F.lit(0)).cast("int") for n in names})

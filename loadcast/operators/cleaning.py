@@ -16,11 +16,11 @@ from loadcast.config import (
     INFINITE_HIGH, INFINITE_LOW, KEY, SIGMA_CLIP, WINSOR_HIGH, WINSOR_LOW,
 )
 from loadcast.functions.numeric import clip_between, finite_or_null
-from loadcast.runtime import bounded_broadcast
+from loadcast.runtime import cut_lineage
 
 
 def join_station_stats(df: DataFrame, stats: DataFrame, key: str = KEY) -> DataFrame:
-    return df.join(bounded_broadcast(stats), key, "left")
+    return df.join(cut_lineage(stats), key, "left")
 
 
 def nullify_non_finite(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from loadcast.operators.calendar import with_holiday_flag
 from loadcast.operators.cleaning import sigma_clip
 from loadcast.operators import series
 from loadcast.operators import windows as win
-from loadcast.runtime import bounded_broadcast, cut_lineage
+from loadcast.runtime import cut_lineage
 
 LOAD = "load"
 
@@ -68,7 +68,7 @@ def window_index(df: DataFrame, past: int, future: int, train_share: float,
     num = series.number_rows(df.select(KEY, order), KEY, order)
     span = past + future
     counts = num.counts.withColumn("_N", F.col("n_rows") - span + 1).where("_N > 0")
-    rows = num.rows.join(bounded_broadcast(counts.select(KEY, "_N")), KEY)
+    rows = num.rows.join(cut_lineage(counts.select(KEY, "_N")), KEY)
     w = series.block_window(KEY)
     cols = {
         names[0]: F.col(order),
@@ -88,7 +88,7 @@ def tail_rows(df: DataFrame, n: int, order: str) -> DataFrame:
     ``pos`` 1..n in time order; other stations give none."""
     num = series.number_rows(df, KEY, order)
     counts = num.counts.where(F.col("n_rows") >= n)
-    out = num.rows.join(bounded_broadcast(counts), KEY).where(F.col(series.RN) >= F.col("n_rows") - n)
+    out = num.rows.join(cut_lineage(counts), KEY).where(F.col(series.RN) >= F.col("n_rows") - n)
     return out.withColumn("pos", (F.col(series.RN) - F.col("n_rows") + n + 1).cast("int")) \
         .drop(series.RN, "n_rows")
 
@@ -161,5 +161,5 @@ def pooled_features(records: DataFrame, holidays: DataFrame) -> DataFrame:
     feats = series.forward_fill(feats, [LOAD, *numeric]).drop(series.RN)
     feats = cut_lineage(feats.na.drop(subset=[LOAD, *numeric]))
     codes = series.text_rank(feats, KEY, "station_enc")
-    return feats.join(bounded_broadcast(codes), KEY).select(
+    return feats.join(cut_lineage(codes), KEY).select(
         KEY, POOLED_TS, LOAD, *POOLED_FEATURES)

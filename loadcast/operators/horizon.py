@@ -15,7 +15,7 @@ from loadcast.config import (
 )
 from loadcast.functions.numeric import clip_non_negative
 from loadcast.operators.dayahead import tail_rows
-from loadcast.runtime import bounded_broadcast
+from loadcast.runtime import cut_lineage
 
 MODEL_TYPE = "EncDec_7d_Power"
 FILLED_WEATHER = ["temp", "humidity", "windSpeed", "code"]
@@ -101,7 +101,7 @@ def forecast_documents(formatted: DataFrame, stations: DataFrame) -> DataFrame:
         F.min_by("timestamp", "step").alias("_start"),
         F.max_by("timestamp", "step").alias("_end"),
         F.count(F.lit(1)).alias("_n"))
-    per = per.join(bounded_broadcast(stations), KEY, "left")
+    per = per.join(cut_lineage(stations), KEY, "left")
     missing = F.when(F.coalesce(F.col("has_weather"), F.lit(False)), F.array().cast("array<string>")) \
         .otherwise(F.array(*[F.lit(c) for c in FILLED_WEATHER]))
     doc = F.struct(

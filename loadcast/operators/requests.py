@@ -47,6 +47,22 @@ def carries(field: str):
     return lambda r: F.map_contains_key(r, field)
 
 
+def parse_bodies(requests: DataFrame) -> DataFrame:
+    """One row per request: its records and what they carry.
+
+    A request delivered twice counts once. A body that cannot be read, or has
+    no list, has no records.
+    """
+    reqs = requests.dropDuplicates(["request_id"]).select(
+        "request_id", "received_at", F.col(KEY).alias("_req_station"),
+        F.coalesce(F.from_json("body", BODY_SCHEMA)["data"], F.array().cast("array<map<string,string>>")).alias("_recs"))
+    recs = F.col("_recs")
+    return reqs.withColumns({
+        "valid_records": F.size(F.filter(recs, lambda r: parse_ts(r["ts"]).isNotNull())),
+        **{f"has_{f}": F.exists(recs, carries(f)) for f in OPTIONAL},
+    })
+
+
 def parse_requests(requests: DataFrame, min_records: int = MIN_FORECAST_ROWS) -> DataFrame:
     """One row per record: ``request_id, rec_no, station_ref_id, ts``, the
     measures, ``code``, ``usable``, ``valid_records`` and ``has_<field>``
@@ -55,15 +71,7 @@ def parse_requests(requests: DataFrame, min_records: int = MIN_FORECAST_ROWS) ->
     A request delivered twice counts once. ``usable`` needs a parseable
     ``ts`` and at least ``min_records`` parseable records in the request.
     """
-    reqs = requests.dropDuplicates(["request_id"]).select(
-        "request_id", F.col(KEY).alias("_req_station"),
-        F.from_json("body", BODY_SCHEMA)["data"].alias("_recs"))
-    recs = F.coalesce(F.col("_recs"), F.array().cast("array<map<string,string>>"))
-    reqs = reqs.withColumns({
-        "valid_records": F.size(F.filter(recs, lambda r: parse_ts(r["ts"]).isNotNull())),
-        **{f"has_{f}": F.exists(recs, carries(f)) for f in OPTIONAL},
-    })
-    out = reqs.select("*", F.posexplode(recs).alias("_pos", "_rec"))
+    out = parse_bodies(requests).select("*", F.posexplode("_recs").alias("_pos", "_rec"))
     typed = record_columns(F.col("_rec"))
     return out.select(
         "request_id", (F.col("_pos") + 1).cast("int").alias("rec_no"),
@@ -81,12 +89,10 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col(TS).isNull()).select(*RECORD_COLUMNS)
 
 
-def rejected_requests(parsed: DataFrame, min_records: int = MIN_FORECAST_ROWS) -> DataFrame:
-    """Requests with fewer than ``min_records`` parseable records."""
-    return (parsed.where(F.col("valid_records") < min_records)
-            .groupBy("request_id").agg(F.first(KEY).alias(KEY),
-                                       F.count(F.lit(1)).alias("records"),
-                                       F.first("valid_records").alias("valid_records")))
+def rejected_requests(bodies: DataFrame, min_records: int = MIN_FORECAST_ROWS) -> DataFrame:
+    """Requests with fewer than ``min_records`` parseable records, those without any included."""
+    return bodies.where(F.col("valid_records") < min_records).select(
+        "request_id", F.col("_req_station").alias(KEY), F.size("_recs").alias("records"), "valid_records")
 
 
 def serving_history(parsed: DataFrame) -> DataFrame:

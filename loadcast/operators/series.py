@@ -42,13 +42,13 @@ def number_rows(df: DataFrame, key: str = KEY, order: str = TS,
     ``(key, order)`` must be unique. Buckets (days of ``order`` unless
     ``bucket_of`` gives another expression that grows with ``order``) bound
     the sort of each task; the cumulative offsets are computed on the small
-    (station, bucket) count table, which is read off the numbered rows so
-    that the input is scanned and shuffled once.
+    (station, bucket) count table. The rows are stored in between, so the
+    sources are read once however often the result is used.
     """
     bucket = "_day"
     rows = df.withColumn(bucket, F.to_date(F.col(order)) if bucket_of is None else bucket_of)
-    local = rows.withColumn("_local", F.row_number().over(
-        Window.partitionBy(key, bucket).orderBy(order)) - 1)
+    local = cut_lineage(rows.withColumn("_local", F.row_number().over(
+        Window.partitionBy(key, bucket).orderBy(order)) - 1), "numbered")
     per_day = local.groupBy(key, bucket).agg((F.max("_local") + 1).alias("_n"))
     offsets = per_day.select(
         key, bucket,
@@ -127,20 +127,15 @@ def forward_fill(rows: DataFrame, cols: list[str], key: str = KEY,
 
     No distance limit: a block's missing prefix takes the last value of
     earlier blocks from a small per-block summary. With ``backfill`` a NULL
-    with no earlier value takes the station's first non-NULL value. The
-    summary is read off the windowed rows, so the input is shuffled once.
+    with no earlier value takes the station's first non-NULL value.
     """
     blocked = rows.withColumn(BLOCK, F.floor(F.col(RN) / block_rows).cast("long"))
     upto = block_window(key).rowsBetween(Window.unboundedPreceding, 0)
-    whole = block_window(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = blocked.withColumns({
-        **{f"_ff_{c}": F.last(c, ignorenulls=True).over(upto) for c in cols},
-        **{f"_bl_{c}": F.last(c, ignorenulls=True).over(whole) for c in cols},
-        **({f"_bf_{c}": F.first(c, ignorenulls=True).over(whole) for c in cols} if backfill else {}),
-    })
-    summary = local.groupBy(key, BLOCK).agg(
-        *[F.first(f"_bl_{c}").alias(f"_last_{c}") for c in cols],
-        *([F.first(f"_bf_{c}").alias(f"_head_{c}") for c in cols] if backfill else []))
+    local = blocked.withColumns({f"_ff_{c}": F.last(c, ignorenulls=True).over(upto) for c in cols})
+    place = {c: F.when(F.col(c).isNotNull(), F.col(RN)) for c in cols}
+    summary = cut_lineage(blocked.groupBy(key, BLOCK).agg(
+        *[F.max_by(c, place[c]).alias(f"_last_{c}") for c in cols],
+        *([F.min_by(c, place[c]).alias(f"_head_{c}") for c in cols] if backfill else [])), "block_ends")
     earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     station = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
@@ -153,7 +148,7 @@ def forward_fill(rows: DataFrame, cols: list[str], key: str = KEY,
                       *([F.col(f"_first_{c}")] if backfill else []))
         for c in cols
     })
-    drop = [f"_{p}_{c}" for c in cols for p in ("ff", "bl", "bf", "carry", "first")]
+    drop = [f"_{p}_{c}" for c in cols for p in ("ff", "carry", "first")]
     return out.drop(BLOCK, *drop)
 
 

@@ -12,6 +12,8 @@ from loadcast.operators import merge
 from loadcast.runtime import new_table_path
 from loadcast.sources import tables
 
+SERIES_SCHEMA = f"{TS} timestamp_ntz, {KEY} string, total_active_power double, not_use_power double"
+
 
 def merged_series(spark: SparkSession, folder: str,
                   stations: Iterable[str] | None = None) -> DataFrame:
@@ -21,8 +23,11 @@ def merged_series(spark: SparkSession, folder: str,
 
 
 def write_series(df: DataFrame, path: str) -> None:
-    """Write a station series as Parquet partitioned by station, time-sorted per file."""
-    (df.repartition(KEY).sortWithinPartitions(KEY, TS)
+    """Write a station series as Parquet partitioned by station, time-sorted per file.
+
+    A station has a file per quarter, so that a long history is not one task's.
+    """
+    (df.repartition(KEY, F.date_trunc("quarter", TS)).sortWithinPartitions(KEY, TS)
      .write.mode("errorifexists").partitionBy(KEY).parquet(path))
 
 
@@ -32,7 +37,9 @@ def merge_station_power(spark: SparkSession, folder: str,
     and return the stored table."""
     path = new_table_path(spark, "merged_series")
     write_series(merged_series(spark, folder, stations), path)
-    return spark.read.parquet(path).select(TS, KEY, "total_active_power", "not_use_power")
+    # Without a schema, Spark would read ids in folder names as numbers.
+    return spark.read.schema(SERIES_SCHEMA).parquet(path).select(
+        TS, KEY, "total_active_power", "not_use_power")
 
 
 def device_power_sums(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +54,7 @@ def merge_station_power_stream(spark: SparkSession, folder: str) -> DataFrame:
     from loadcast.streaming.merge_stream import current_series, run_merge_stream
 
     root = new_table_path(spark, "merge_stream")
-    run_merge_stream(spark, folder, folder, root, meter_files="meter_readings.parquet",
-                     device_files="device_power.parquet")
+    run_merge_stream(spark, tables.table_path(folder, "meter_readings"), tables.table_path(folder, "device_power"), root)
     return current_series(spark, root)
 
 

@@ -15,7 +15,7 @@ from loadcast.functions.numeric import clip_non_negative, unit_ratio
 from loadcast.operators import calendar, cleaning, quality, scaling, series, weather
 from loadcast.operators import windows as win
 from loadcast.plans.merged import MERGED_SERIES_CTE, merged_series
-from loadcast.runtime import new_table_path
+from loadcast.runtime import cut_lineage
 from loadcast.sources import tables
 
 Y, U = TARGETS
@@ -90,9 +90,7 @@ def one_hot_code(spark: SparkSession, folder: str) -> DataFrame:
     The ordered level list is stored beside the result for later scoring.
     """
     df = weather_series_frame(spark, folder)
-    levels = weather.collect_levels(weather.code_levels(df))
-    spark.createDataFrame([(i, lv) for i, lv in enumerate(levels)], "position int, level string") \
-        .coalesce(1).write.parquet(new_table_path(spark, "code_levels"))
+    levels = cut_lineage(weather.code_levels(df), "code_levels")
     return weather.with_code_onehot(df, levels).select(KEY, TS, "code", "code_onehot")
 
 

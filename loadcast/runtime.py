@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and the tables stored in it."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ import uuid
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from loadcast.config import BROADCAST_MAX_ROWS
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -42,7 +39,7 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     Later stages and retries start from the stored rows, and the optimizer
-    sees a plain scan instead of the whole upstream plan.
+    sees a plain scan of known size, by which it picks the kind of a join.
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
@@ -61,13 +58,6 @@ def release(df: DataFrame) -> None:
         target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The table is checkpointed first so that counting it and joining it run
-    its plan once. Larger inputs are returned (checkpointed) without the
-    hint, so the planner uses a shuffle join.
-    """
-    df = cut_lineage(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -58,5 +58,6 @@ SCHEMAS = {
     "station_weather": STATION_WEATHER,
     "load_records": LOAD_RECORDS,
     "forecast_requests": FORECAST_REQUESTS,
+    "request_log": FORECAST_REQUESTS,
     "holiday_dates": HOLIDAY_DATES,
 }

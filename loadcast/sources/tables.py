@@ -11,6 +11,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A glob for the table at ``path``: streams read a folder by its name, but a single file only by a glob."""
+    return path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet`` with the feed's schema.
 
@@ -40,5 +45,9 @@ def forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecast_requests")
 
 
+def request_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "request_log")
+
+
 def holiday_dates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "holiday_dates")

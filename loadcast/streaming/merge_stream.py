@@ -25,11 +25,19 @@ from pyspark.sql import functions as F
 
 from loadcast.config import KEY, TS
 from loadcast.operators import merge
+from loadcast.runtime import path_exists
 from loadcast.sources.schemas import DEVICE_POWER, METER_READINGS
+from loadcast.sources.tables import stream_path
 
 LATENESS_DAYS = 6
 DAY = "day"
 BATCH = "batch"
+SERIES = f"{KEY} string, {TS} timestamp_ntz"
+LOGS = {
+    "meter_log": f"{SERIES}, total_active_power double, ingested_at timestamp_ntz",
+    "device_log": f"{SERIES}, instance_id bigint, power_send double, power_use double, ingested_at timestamp_ntz",
+}
+MERGED = f"{SERIES}, total_active_power double, not_use_power double"
 
 
 def counted(df: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -51,6 +59,14 @@ def _latest_device(df: DataFrame) -> DataFrame:
         KEY, TS, "instance_id", "r.power_send", "r.power_use", "ingested_at")
 
 
+def read_versions(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """What all batches have written under ``path``; no rows before the first batch."""
+    schema = f"{columns}, {DAY} date, {BATCH} bigint"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 class MergeSink:
     """``foreachBatch`` handler that upserts merged slots under ``root``."""
 
@@ -65,12 +81,8 @@ class MergeSink:
         (df.withColumn(DAY, F.to_date(TS)).write.mode("overwrite").partitionBy(DAY)
          .parquet(f"{self.path(name)}/{BATCH}={batch_id}"))
 
-    def _log(self, spark: SparkSession, name: str, days: list) -> DataFrame | None:
-        try:
-            df = spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-        except Exception:
-            return None
-        return df.where(F.col(DAY).isin(days))
+    def _log(self, spark: SparkSession, name: str, days: list) -> DataFrame:
+        return read_versions(spark, self.path(name), LOGS[name]).where(F.col(DAY).isin(days))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -84,35 +96,30 @@ class MergeSink:
         if days:
             meter_log = self._log(spark, "meter_log", days)
             device_log = self._log(spark, "device_log", days)
-            if meter_log is not None and device_log is not None:
-                m = meter_log.join(touched, [KEY, TS], "left_semi")
-                d = device_log.join(touched, [KEY, TS], "left_semi")
-                merged = merge.merge_station_power(
-                    m.select(TS, KEY, "total_active_power", "ingested_at"),
-                    d.select(TS, KEY, "instance_id", "power_send", "power_use", "ingested_at"))
-                self._write(merged, "merged", batch_id)
+            m = meter_log.join(touched, [KEY, TS], "left_semi")
+            d = device_log.join(touched, [KEY, TS], "left_semi")
+            merged = merge.merge_station_power(
+                m.select(TS, KEY, "total_active_power", "ingested_at"),
+                d.select(TS, KEY, "instance_id", "power_send", "power_use", "ingested_at"))
+            self._write(merged, "merged", batch_id)
         rows.unpersist()
 
 
 def feed_stream(spark: SparkSession, meter_path: str, device_path: str,
-                max_files_per_trigger: int | None = None,
-                meter_files: str | None = None, device_files: str | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Both feeds as one stream of rows tagged ``kind`` meter or device.
 
-    ``meter_files`` and ``device_files`` optionally restrict each folder to
-    the file names matching a glob, for feeds that share a landing folder.
+    A path is a Parquet table, stored as one file or as a folder, or a glob.
     """
-    def read(path, schema, files):
+    def read(path, schema):
         r = spark.readStream.schema(schema)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        if files:
-            r = r.option("pathGlobFilter", files)
-        return r.parquet(path)
+        return r.parquet(stream_path(path))
 
-    meter = read(meter_path, METER_READINGS, meter_files).select(
+    meter = read(meter_path, METER_READINGS).select(
         TS, KEY, "total_active_power", "ingested_at", F.lit("meter").alias("kind"))
-    device = read(device_path, DEVICE_POWER, device_files).select(
+    device = read(device_path, DEVICE_POWER).select(
         TS, KEY, "instance_id", "power_send", "power_use", "ingested_at",
         F.lit("device").alias("kind"))
     return meter.unionByName(device, allowMissingColumns=True)
@@ -120,11 +127,9 @@ def feed_stream(spark: SparkSession, meter_path: str, device_path: str,
 
 def run_merge_stream(spark: SparkSession, meter_path: str, device_path: str, root: str,
                      lateness_days: int = LATENESS_DAYS,
-                     max_files_per_trigger: int | None = None,
-                     meter_files: str | None = None, device_files: str | None = None) -> None:
+                     max_files_per_trigger: int | None = None) -> None:
     """Process every row available now, resuming from the checkpoint under ``root``."""
-    query = (feed_stream(spark, meter_path, device_path, max_files_per_trigger,
-                         meter_files, device_files)
+    query = (feed_stream(spark, meter_path, device_path, max_files_per_trigger)
              .writeStream.foreachBatch(MergeSink(root, lateness_days))
              .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())
@@ -133,13 +138,7 @@ def run_merge_stream(spark: SparkSession, meter_path: str, device_path: str, roo
 
 def current_series(spark: SparkSession, root: str) -> DataFrame:
     """The target table: each slot's version from the latest batch that touched it."""
-    path = f"{root.rstrip('/')}/merged"
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except Exception:
-        return spark.createDataFrame(
-            [], "ts timestamp_ntz, station_ref_id string, total_active_power double, "
-                "not_use_power double")
+    df = read_versions(spark, f"{root.rstrip('/')}/merged", MERGED)
     latest = df.groupBy(KEY, TS).agg(F.max_by(
         F.struct("total_active_power", "not_use_power"), BATCH).alias("v"))
     return latest.select(TS, KEY, "v.total_active_power", "v.not_use_power")

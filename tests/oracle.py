@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 FEEDS = ("meter_readings", "device_power", "station_weather", "load_records",
-         "forecast_requests", "holiday_dates")
+         "forecast_requests", "request_log", "holiday_dates")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

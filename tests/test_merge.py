@@ -23,7 +23,14 @@ def test_device_sums_match_sql(spark, odd):
 def test_written_series_is_partitioned_by_station(spark, sf001):
     df = merged.merge_station_power(spark, sf001)
     assert df.columns == ["ts", "station_ref_id", "total_active_power", "not_use_power"]
-    assert df.count() == merged.merged_series(spark, sf001).count()
+    assert dict(df.dtypes)["station_ref_id"] == "string"
+    assert_matches(df, sf001, merged.MERGED_SERIES_SQL, key=["station_ref_id", "ts"])
+
+
+def test_only_listed_stations_are_merged(spark, sf001):
+    one = merged.merged_series(spark, sf001).agg(F.max("station_ref_id")).first()[0]
+    got = merged.merge_station_power(spark, sf001, [one])
+    assert [r[0] for r in got.select("station_ref_id").distinct().collect()] == [one]
 
 
 def test_small_cases(spark):

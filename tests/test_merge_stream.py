@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadcast.operators import merge
+from loadcast.plans import merged
 from loadcast.sources import tables
 from loadcast.streaming import merge_stream as ms
 
@@ -42,6 +43,13 @@ def test_stream_equals_batch_merge_across_restart(spark, odd):
     assert ms.current_series(spark, out).select(cols).exceptAll(want.select(cols)).count() == 0
 
 
+def test_tables_stored_as_folders_are_streamed(spark, odd, tmp_path):
+    for name in ("meter_readings", "device_power"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = merged.merge_station_power_stream(spark, str(tmp_path))
+    assert got.count() == merged.merge_station_power_stream(spark, odd).count() > 0
+
+
 def test_late_rows_are_left_out(spark):
     rows = [("2025-03-01 00:00:00", "2025-03-06 00:00:00"), ("2025-03-01 00:00:00", "2025-03-08 00:00:00")]
     df = spark.createDataFrame(rows, "ts string, ingested_at string").select(

@@ -1,3 +1,7 @@
+import json
+
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from loadcast.operators import features as ft
@@ -21,12 +25,47 @@ def test_training_features_are_complete(spark, odd):
     assert out.count() == kept.count()
     assert out.select("station_ref_id", "ts").distinct().count() == out.count()
     assert out.where("total_active_power < 0 OR not_use_power < 0").count() == 0
-    assert out.where("ratio < 0 OR ratio > 1").count() == 0
+    assert out.where("power_ratio < 0 OR power_ratio > 1").count() == 0
 
 
 def test_serving_features_align_to_training_columns(spark, odd):
     out = pl.serving_features(spark, odd)
     names = ft.feature_names(pl.fleet_levels(spark, odd))
-    assert out.columns == ["station_ref_id", "ts", "total_active_power", "not_use_power", *names,
+    assert out.columns == ["request_id", "station_ref_id", "ts", "total_active_power", "not_use_power", *names,
                            "missing_columns"]
-    assert out.select("station_ref_id", "ts").distinct().count() == out.count() > 0
+    assert out.select("request_id", "station_ref_id", "ts").distinct().count() == out.count() > 0
+
+
+def request(number, station, received, values, start="2025-03-03"):
+    """A made-up request with one record per quarter-hour."""
+    times = pd.date_range(start, periods=len(values), freq="15min")
+    data = [{"ts": str(t), "total_active_power": v} for t, v in zip(times, values)]
+    return number, station, received, json.dumps({"data": data})
+
+
+def test_serving_features_keep_every_usable_request(spark, tmp_path, odd):
+    rows = [request(1, "007", "2025-03-12 00:00:00", [5.0] * 700), request(2, "007", "2025-03-13 00:00:00", [6.0] * 700),
+            request(3, "007", "2025-03-14 00:00:00", [7.0] * 10), request(4, "008", "2025-03-14 00:00:00", [8.0] * 672)]
+    (spark.createDataFrame(rows, "request_id bigint, station_ref_id string, received_at string, body string")
+     .withColumn("received_at", F.to_timestamp_ntz("received_at")).write.parquet(f"{tmp_path}/forecast_requests.parquet"))
+    for name in ("station_weather", "holiday_dates"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    out = pl.serving_features(spark, str(tmp_path))
+    counted = {(r.request_id, r.station_ref_id): r["count"] for r in out.groupBy("request_id", "station_ref_id").count().collect()}
+    assert counted == {(1, "007"): 700, (2, "007"): 700, (4, "008"): 672}
+    row = out.where("request_id = 2 AND ts = TIMESTAMP_NTZ '2025-03-04 12:00:00'").first()
+    # One day in: noon on a Tuesday, constant load, seven tenths of it uncontrollable, no weather sent.
+    assert (row.hour, row.weekday, row.is_peak, row.temp) == (12, 1, 1, 25.0)
+    assert row.power_lag96 == row.power_ma48 == row.prev_power == 6.0 and row.power_std48 == 0.0
+    assert row.power_ratio == pytest.approx(0.7, abs=1e-5)
+    assert "power_trend" in row.missing_columns and row.code_999 == 1
+
+
+def test_training_features_hold_the_decomposition(spark, sf001):
+    raw = sf.stl_decompose(spark, sf001).where("power_seasonal IS NOT NULL")
+    out = pl.training_features(spark, sf001)
+    # Clipping moves the outermost thousandths at most.
+    both = out.alias("o").join(raw.alias("r"), ["station_ref_id", "ts"]).select(
+        F.avg((F.abs(F.col("o.power_seasonal") - F.col("r.power_seasonal")) < 1e-9).cast("int")),
+        F.stddev("o.power_seasonal"), F.stddev("o.not_use_power_trend")).first()
+    assert both[0] > 0.98 and both[1] > 0 and both[2] > 0
