@@ -1,10 +1,11 @@
 """Quality rules whose thresholds come with a guarantee on rejected good documents.
 
-Each rule rejects documents whose measure is above a cutoff. Per stratum and
-rule the tightest cutoff is taken for which labelled good documents prove, by an
-exact binomial test, that at most a set share of good documents is rejected. The
-error level is divided by the number of tests, and the permitted share by the
-number of rules, so both hold for all rules and strata together.
+Each rule rejects documents whose measure is too far above what is usual in their
+stratum. The cutoffs of all rules are tightened together, along a path that does
+not depend on the labelled good documents. Per stratum the tightest point is taken
+for which these prove, by an exact binomial test, that all rules together reject
+at most a set share of good documents. The error level is divided by the number
+of strata, so it holds for all of them together.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ BLANKS = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_bangs"]
 MIN_WORDS = 50
-# Steps between the cutoffs that are tried, as a share of the measure's unit.
-GRID = 200
+# Points per unit of the path of joint cutoffs, and the units at which it begins.
+GRID = 50
+FARTHEST = 200
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -58,14 +60,16 @@ def measures(text: Column) -> Column:
     return measured(text)
 
 
-# What each rule looks at, as SQL over the measures.
+# What each rule looks at, as SQL over the measures, and by how much it must exceed the
+# usual value to be odd in prose: a symbol in ten words of five letters, three lines in
+# ten repeated, words of ten letters instead of five.
 RULES = {
-    "symbols": "n_symbols / greatest(1, word_chars)",
-    "repeated_words": "n_repeat_words / greatest(1, n_words)",
-    "repeated_lines": "n_dup_lines / greatest(1, n_lines)",
-    "capitals": "n_capitals / greatest(1, word_chars)",
-    "exclamations": "n_bangs / greatest(1, n_words)",
-    "long_words": "word_chars / greatest(1, n_words) / 20",
+    "symbols": ("n_symbols / greatest(1, word_chars)", 0.02),
+    "repeated_words": ("n_repeat_words / greatest(1, n_words)", 0.3),
+    "repeated_lines": ("n_dup_lines / greatest(1, n_lines)", 0.3),
+    "capitals": ("n_capitals / greatest(1, word_chars)", 0.1),
+    "exclamations": ("n_bangs / greatest(1, n_words)", 0.1),
+    "long_words": ("word_chars / greatest(1, n_words)", 5.0),
 }
 
 
@@ -83,41 +87,56 @@ def proves_rare(rejected: np.ndarray, total: np.ndarray, share: float, level: fl
     return np.array([k < n and k <= share * n and tail(int(k), int(n)) <= level for k, n in zip(rejected, total)], bool)
 
 
+def usual_values(unlabelled: DataFrame) -> DataFrame:
+    """``(stratum, usual)``: per rule the lower quartile, which holds for prose while under three quarters are junk."""
+    return unlabelled.groupBy("stratum").agg(F.struct(*[
+        F.percentile_approx(F.expr(value).cast("double"), 0.25).alias(name) for name, (value, _) in RULES.items()]).alias("usual"))
+
+
+def excess(name: str) -> Column:
+    """How far a document is above the usual value of a rule, in units of what is odd or of the usual value if that is more."""
+    value, odd = RULES[name]
+    usual = F.coalesce(F.col("usual")[name], F.lit(0.0))
+    return (F.expr(value) - usual) / F.greatest(F.lit(odd), usual)
+
+
 def safe_cutoffs(good: DataFrame, max_rejected: float, level: float) -> DataFrame:
-    """``(stratum, rule, cutoff)`` for every rule with a proven cutoff; ``good``: ``stratum`` and the measures.
+    """``(stratum, cutoff)`` for every stratum with a proven cutoff; ``good``: ``stratum`` and ``excess``.
 
     Going from the laxest cutoff to tighter ones, the first that is not proven
-    ends the search, which needs no correction for the number of cutoffs.
+    ends the search, which needs no correction for the number of cutoffs. Strata
+    too small to prove anything are not tested and take no part of ``level``.
     """
-    share = max_rejected / len(RULES)
-    steps = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.ceil(F.expr(value) * GRID).alias("step"))
-                                for name, value in RULES.items()])).alias("r")
-    counts = cut_lineage(good.select("stratum", steps).groupBy("stratum", "r.rule", "r.step").count(), "rule-counts")
-    strata = max(1, counts.select("stratum").distinct().count())
-    group = Window.partitionBy("stratum", "rule")
+    step = F.ceil(F.least(F.greatest("excess", F.lit(0.0)), F.lit(float(FARTHEST))) * GRID).alias("step")
+    counts = cut_lineage(good.groupBy("stratum", step).count(), "rule-counts")
+    fewest = math.log(level) / math.log1p(-max_rejected)
+    strata = max(1, counts.groupBy("stratum").agg(F.sum("count").alias("n")).where(F.col("n") >= fewest).count())
+    group = Window.partitionBy("stratum")
     above = F.sum("count").over(group.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1))
 
     @F.pandas_udf("boolean")
     def proven(rejected: pd.Series, total: pd.Series) -> pd.Series:
-        return pd.Series(proves_rare(rejected.to_numpy(), total.to_numpy(), share, level / (strata * len(RULES))))
+        return pd.Series(proves_rare(rejected.to_numpy(), total.to_numpy(), max_rejected, level / strata))
 
     return (counts.withColumns({"above": F.coalesce(above, F.lit(0)), "total": F.sum("count").over(group)})
-            .where(proven("above", "total"))
-            .groupBy("stratum", "rule").agg((F.min("step") / GRID).alias("cutoff")))
+            .where((F.col("total") >= fewest) & proven("above", "total"))
+            .groupBy("stratum").agg((F.min("step") / GRID).alias("cutoff")))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejected: float = 0.02,
                 level: float = 0.05, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, the measures, ``base_failed``, ``rejected_by`` and ``kept`` for every row of ``docs``.
+    """``doc_id``, the measures, ``base_failed``, ``rejected_by``, ``has_cutoffs`` and ``kept`` for every row of ``docs``.
 
     Words are runs without ASCII white space. A text fails the base test with
     under 50 words or if over half of them repeat three-word windows. Others
     stay unless a rule rejects them. ``labels`` (``doc_id``, ``quality``) names
     good documents with quality 1; those that pass the base test are the
-    holdout. A stratum with too few of them has no cutoffs and rejects nothing.
-    With confidence ``1 - level`` all rules together reject a share of
-    ``max_rejected`` of good documents at most, in every stratum. Null texts
-    have no words; a null stratum is one of its own; repeated rows stay.
+    holdout, and unlabelled documents tell what is usual in a stratum. A stratum
+    with too few good ones (under 149 if it is the only one, 217 with four) has
+    no cutoffs and rejects nothing, which ``has_cutoffs`` tells. With confidence
+    ``1 - level`` all rules together reject a share of ``max_rejected`` of good
+    documents at most, in every stratum. Null texts have no words; a null
+    stratum is one of its own; repeated rows stay.
     """
     measured = cut_lineage(
         docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
@@ -125,10 +144,13 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_r
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))),
         "measures")
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = safe_cutoffs(measured.where("not base_failed").join(good, "doc_id", "left_semi"), max_rejected, level)
-    per_stratum = cut_lineage(
-        cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoffs")
-    broken = F.array_compact(F.array(*[F.when(F.expr(value) > F.col("cutoffs")[name], F.lit(name)) for name, value in RULES.items()]))
-    return (measured.join(per_stratum, "stratum", "left").withColumn("rejected_by", broken)
+    passed = measured.where("not base_failed")
+    usual = cut_lineage(usual_values(passed.join(labels.where("quality is not null"), "doc_id", "left_anti")), "usual-values")
+    farthest = F.greatest(*[excess(name) for name in RULES]).alias("excess")
+    holdout = passed.join(good, "doc_id", "left_semi").join(usual, "stratum", "left").select("stratum", farthest)
+    limits = cut_lineage(usual.join(safe_cutoffs(holdout, max_rejected, level), "stratum", "full"), "cutoffs")
+    broken = F.array_compact(F.array(*[F.when(excess(name) > F.col("cutoff"), F.lit(name)) for name in RULES]))
+    return (measured.join(limits, "stratum", "left")
+            .withColumns({"rejected_by": broken, "has_cutoffs": F.col("cutoff").isNotNull()})
             .withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0))
-            .select("doc_id", *MEASURES, "base_failed", "rejected_by", "kept"))
+            .select("doc_id", *MEASURES, "base_failed", "rejected_by", "has_cutoffs", "kept"))

@@ -129,6 +129,19 @@ def test_rules_reject_junk_and_keep_good_texts(spark):
     assert (scored.kept == (scored.doc_id % 10 != 0)).mean() > 0.98
 
 
+def test_rules_learn_from_few_labels_per_language(spark):
+    # Made-up texts: 260 good ones in each of two languages and 20 in a third; every eleventh text has signs behind its words.
+    random = np.random.default_rng(1)
+    rows = [(i, " ".join(f"w{x}" for x in random.integers(0, 10_000, 80)), lang)
+            for i, lang in enumerate(["aa"] * 286 + ["bb"] * 286 + ["cc"] * 22)]
+    table = spark.createDataFrame([(i, t if i % 11 else t.replace(" ", "# "), k) for i, t, k in rows], "doc_id long, text string, lang string")
+    labels = table.select("doc_id", (F.col("doc_id") % 11 != 0).cast("int").alias("quality"))
+    judged = rules.apply_rules(table, labels).join(table.select("doc_id", "lang"), "doc_id").toPandas()
+    known, junk = judged.lang != "cc", judged.doc_id % 11 == 0
+    assert (judged.has_cutoffs == known).all()
+    assert not judged[known & junk].kept.any() and judged[~junk].kept.all() and judged[~known].kept.all()
+
+
 def test_quality_handles_odd_rows(docs, none, spark):
     labels = spark.createDataFrame([(3, 1, None), (4, None, None)], "doc_id long, quality int, toxic int")
     assert quality.classify_quality(docs, labels, F.col("source"), F.col("lang")).count() == docs.count()
