@@ -45,20 +45,26 @@ def request(number, station, received, values, start="2025-03-03"):
 
 def test_serving_features_keep_every_usable_request(spark, tmp_path, odd):
     rows = [request(1, "007", "2025-03-12 00:00:00", [5.0] * 700), request(2, "007", "2025-03-13 00:00:00", [6.0] * 700),
-            request(3, "007", "2025-03-14 00:00:00", [7.0] * 10), request(4, "008", "2025-03-14 00:00:00", [8.0] * 672)]
+            request(3, "007", "2025-03-14 00:00:00", [7.0] * 10), request(4, "008", "2025-03-14 00:00:00", [8.0] * 672),
+            request(5, "009", "2025-03-18 00:00:00", [float(i % 96) for i in range(1344)])]
     (spark.createDataFrame(rows, "request_id bigint, station_ref_id string, received_at string, body string")
      .withColumn("received_at", F.to_timestamp_ntz("received_at")).write.parquet(f"{tmp_path}/forecast_requests.parquet"))
     for name in ("station_weather", "holiday_dates"):
         spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     out = pl.serving_features(spark, str(tmp_path))
     counted = {(r.request_id, r.station_ref_id): r["count"] for r in out.groupBy("request_id", "station_ref_id").count().collect()}
-    assert counted == {(1, "007"): 700, (2, "007"): 700, (4, "008"): 672}
+    assert counted == {(1, "007"): 700, (2, "007"): 700, (4, "008"): 672, (5, "009"): 1344}
     row = out.where("request_id = 2 AND ts = TIMESTAMP_NTZ '2025-03-04 12:00:00'").first()
     # One day in: noon on a Tuesday, constant load, seven tenths of it uncontrollable, no weather sent.
     assert (row.hour, row.weekday, row.is_peak, row.temp) == (12, 1, 1, 25.0)
     assert row.power_lag96 == row.power_ma48 == row.prev_power == 6.0 and row.power_std48 == 0.0
     assert row.power_ratio == pytest.approx(0.7, abs=1e-5)
     assert "power_trend" in row.missing_columns and row.code_999 == 1
+    # Two weeks of the same day are all season and a level trend.
+    long = out.where("request_id = 5").toPandas()
+    assert not any(set(ft.STL_COLUMNS) & set(m) for m in long.missing_columns)
+    assert long.power_trend.tolist() == pytest.approx([47.5] * 1344, abs=0.5)
+    assert (long.power_trend + long.power_seasonal + long.power_resid).tolist() == pytest.approx(long.total_active_power.tolist())
 
 
 def test_training_features_hold_the_decomposition(spark, sf001):
