@@ -1,6 +1,7 @@
 """Document quality from the text and from the record of its site, by empirical Bayes.
 
-A logistic classifier judges the text. Labelled documents give every host, and
+Two logistic classifiers judge the text, one against toxic and one against poor
+ones. Labelled documents give every host, and
 every path of a host, a posterior share of good documents: a path shrinks to its
 host and a host to the global share, the more the fewer labels it has. Both
 kinds of evidence add up on the log-odds scale.
@@ -16,14 +17,20 @@ from pyspark.sql import functions as F
 from loadcast.llm.text import hashed_words, mix, text_groups
 from loadcast.runtime import cut_lineage
 
-BUCKETS = 1 << 18
-# Standard errors by which a feature's share in good and bad texts must differ to count.
-CLEAR = 4.0
-FEATURES = 1000
+BUCKETS = 1 << 20
+# Bytes of the word beginnings that count as features, which inflected forms share.
+STEMS = (4, 6, 8)
+GOOD, TOXIC, POOR = range(3)
+RIDGE = 0.5
+PIECE = 1 << 20
 
 
 def text_features(texts: list[str | None]) -> list[np.ndarray]:
-    """Distinct feature numbers of each text: its words, what stands between them, and how much repeats."""
+    """Distinct feature numbers of each text.
+
+    They stand for its words and their beginnings, what stands between words,
+    which of these occur again, and how much repeats.
+    """
     out: list[np.ndarray] = []
     for _, part in text_groups(texts):
         words = hashed_words(part)
@@ -33,8 +40,18 @@ def text_features(texts: list[str | None]) -> list[np.ndarray]:
         signs = [np.where(words.end[gap] + i < words.start[gap + 1], between[np.minimum(words.end[gap] + i, len(between) - 1)], 0)
                  for i in range(3)]
         packed = signs[0].astype(np.uint64) << np.uint64(16) | signs[1].astype(np.uint64) << np.uint64(8) | signs[2]
-        number = np.concatenate([words.hash, mix(packed + np.uint64(1 << 40))]) % np.uint64(BUCKETS)
-        pairs = np.unique(np.concatenate([words.text, words.text[gap]]).astype(np.int64) << 20 | number.astype(np.int64))
+        numbers, owners, stem = [words.hash, mix(packed + np.uint64(1 << 40))], [words.text, words.text[gap]], np.uint64(0)
+        for i in range(max(STEMS)):
+            stem = mix(stem + between[np.minimum(words.start + i, len(between) - 1)] + np.uint64(i + 1))
+            if i + 1 in STEMS:
+                longer = words.end - words.start > i + 1
+                numbers.append(stem[longer])
+                owners.append(words.text[longer])
+        number = np.concatenate(numbers) % np.uint64(BUCKETS)
+        pairs, times = np.unique(np.concatenate(owners).astype(np.int64) << 20 | number.astype(np.int64), return_counts=True)
+        again = pairs[times > 1]
+        moved = mix((again & (BUCKETS - 1)).astype(np.uint64) + np.uint64(1 << 41)) % np.uint64(BUCKETS)
+        pairs = np.unique(np.concatenate([pairs, again >> 20 << 20 | moved.astype(np.int64)]))
         owner = pairs >> 20
         count = np.bincount(words.text, minlength=len(part))
         distinct = np.bincount(owner, minlength=len(part))
@@ -46,53 +63,115 @@ def text_features(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
+def evidence(row: np.ndarray, feature: np.ndarray, hit: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """Standard errors by which each feature's share differs between hits and others, overall or in the language where it is most."""
+    size = BUCKETS + 256
+    most = np.zeros(size, np.float32)
+    for part in [np.ones(len(hit), bool), *(language == k for k in np.unique(language))]:
+        n = np.array([max(1, (part & ~hit).sum()), max(1, (part & hit).sum())])
+        seen = [np.bincount(feature[(part & (hit == g))[row]], minlength=size) for g in (False, True)]
+        pooled = (seen[0] + seen[1] + 1) / (n.sum() + 2)
+        clear = (seen[1] / n[1] - seen[0] / n[0]) / np.sqrt(pooled * (1 - pooled) * (1 / n).sum())
+        most = np.where(np.abs(clear) > np.abs(most), clear, most).astype(np.float32)
+    return most
+
+
+def fit(rows: list[np.ndarray], hit: np.ndarray, language: np.ndarray, offset: np.ndarray) -> tuple[float, np.ndarray]:
+    """Bias and weights of a logistic model for ``hit``, whose ridge shrinks a feature the more the weaker its evidence.
+
+    ``offset`` holds the log-odds that sampling added to each row.
+    """
+    row, feature = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows]), np.concatenate(rows)
+    scale = evidence(row, feature, hit, language)
+    # What differs by less than chance does in most features would only cost time.
+    told = np.abs(scale[feature]) > 1
+    used = np.flatnonzero(np.bincount(feature[told], minlength=len(scale))).astype(np.int32)
+    number = np.zeros(len(scale), np.int32)
+    number[used] = np.arange(len(used))
+    row, place, value = row[told], number[feature[told]], scale[feature[told]]
+    del feature, told
+    # A piece at a time, as each sum needs several times the memory of its rows.
+    pieces = [slice(at, at + PIECE) for at in range(0, len(row), PIECE)]
+    forward = lambda w: sum(np.bincount(row[k], value[k] * w[place[k]], len(rows)) for k in pieces) + w[-1]
+    back = lambda e: np.append(sum(np.bincount(place[k], value[k] * e[row[k]], len(used)) for k in pieces), e.sum())
+    # Newton's method; each step is solved by conjugate gradients. The last weight is the bias.
+    ridge, weights = np.append(np.full(len(used), RIDGE), 1e-6), np.zeros(len(used) + 1)
+    for _ in range(10):
+        p = 1 / (1 + np.exp(-np.clip(forward(weights) + offset, -30, 30)))
+        curve = np.maximum(p * (1 - p), 1e-6)
+        left = back(hit - p) - ridge * weights
+        step, way, size = np.zeros_like(weights), left, left @ left
+        enough = max(1e-9, 1e-2 * size)
+        for _ in range(20):
+            if size <= enough:
+                break
+            bent = back(curve * forward(way)) + ridge * way
+            length = size / (way @ bent)
+            step, left = step + length * way, left - length * bent
+            size, before = left @ left, size
+            way = left + size / before * way
+        weights += step
+        if np.abs(step).max() < 0.01:
+            break
+    out = np.zeros(BUCKETS + 256, np.float32)
+    out[used] = scale[used] * weights[:-1]
+    return float(weights[-1]), out
+
+
 class TextClassifier:
-    """Weights of the features that clearly tell good texts from bad ones."""
-
-    def __init__(self, rows: list[np.ndarray], good: np.ndarray):
-        size = BUCKETS + 256
-        row, feature = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
-        n = np.array([max(1, (~good).sum()), max(1, good.sum())])
-        seen = np.stack([np.bincount(feature[good[row] == g], minlength=size) for g in (False, True)])
-        pooled = (seen.sum(axis=0) + 1) / (n.sum() + 2)
-        clear = np.abs(seen[1] / n[1] - seen[0] / n[0]) / np.sqrt(pooled * (1 - pooled) * (1 / n).sum())
-        clear[seen.sum(axis=0) < 5] = 0
-        chosen = np.argsort(-clear, kind="stable")[:min(FEATURES, int((clear > CLEAR).sum()))]
-        place = np.full(size, -1)
-        place[chosen] = np.arange(len(chosen))
-        used = place[feature] >= 0
-        has = np.ones((len(rows), len(chosen) + 1), np.float32)
-        has[:, :-1] = 0
-        has[row[used], place[feature[used]]] = 1
-        # Newton's method with a ridge on all weights but the last, the bias.
-        weights, ridge = np.zeros(len(chosen) + 1), np.append(np.full(len(chosen), 1.0), 1e-6)
-        for _ in range(12):
-            p = 1 / (1 + np.exp(-np.clip(has @ weights, -30, 30)))
-            slope = has.T @ (good - p) - ridge * weights
-            curve = (has * (p * (1 - p))[:, None].astype(np.float32)).T @ has + np.diag(ridge)
-            weights += np.linalg.solve(curve, slope)
-        self.bias, self.weights = float(weights[-1]), np.zeros(size, np.float32)
-        self.weights[chosen] = weights[:-1]
+    """Log-odds of good texts against toxic and poor ones, each kind with a model of its own."""
+
+    def __init__(self, rows: list[np.ndarray], kind: np.ndarray, language: np.ndarray, rate: np.ndarray):
+        """``rate``: the share of its language and kind that was sampled, for each row."""
+        self.models = []
+        for bad in (TOXIC, POOR):
+            if (kind == bad).any():
+                part = np.flatnonzero((kind == bad) | (kind == GOOD))
+                # Log of the sampling rate of bad texts over that of good ones, per language.
+                offset = np.zeros(len(part))
+                for k in np.unique(language[part]):
+                    own = language[part] == k
+                    rates = [rate[part][own & (kind[part] == x)] for x in (bad, GOOD)]
+                    offset[own] = np.log(rates[0][0] / rates[1][0]) if all(map(len, rates)) else 0.0
+                self.models.append(fit([rows[i] for i in part], kind[part] == bad, language[part], offset))
 
     def log_odds(self, texts: list[str | None]) -> list[float]:
-        return [self.bias + float(self.weights[f].sum()) for f in text_features(texts)]
+        return [-float(np.logaddexp.reduce([bias + float(weights[f].sum()) for bias, weights in self.models]))
+                for f in text_features(texts)]
+
+
+def sampling_rates(counts: list[int], wanted: int) -> list[float]:
+    """The share to take of each group, so that small ones are whole and the others equally large."""
+    left, quota = wanted, 0.0
+    for i, n in enumerate(sorted(counts)):
+        quota = left / (len(counts) - i)
+        if n > quota:
+            break
+        left -= n
+        quota = float(n)
+    return [min(1.0, quota / n) for n in counts]
 
 
 def train_classifier(labelled: DataFrame, max_docs: int = 20_000) -> TextClassifier | None:
-    """Fit on about ``max_docs`` rows of ``(doc_id, text, good)``; None unless both kinds occur."""
-    total = labelled.count()
-    if not total:
+    """Fit on about ``max_docs`` rows of ``(doc_id, text, language, kind)``; None unless good and other ones occur."""
+    groups = labelled.groupBy("language", "kind").count().collect()
+    if len({g["kind"] == GOOD for g in groups}) < 2:
         return None
 
-    @F.pandas_udf("array<int>")
+    # Packed 32-bit integers, which take a tenth of the memory of a list.
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series(text_features(list(texts)), dtype=object)
-
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * max_docs / total
-    sample = labelled.where(part).select("doc_id", "good", features("text").alias("f")).toPandas().sort_values("doc_id")
-    if sample["good"].nunique() < 2:
+        return pd.Series([f.astype(np.int32).tobytes() for f in text_features(list(texts))], dtype=object)
+
+    rates = labelled.sparkSession.createDataFrame(
+        [(g["language"], g["kind"], r) for g, r in zip(groups, sampling_rates([g["count"] for g in groups], max_docs))],
+        "language string, kind int, rate double")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * F.col("rate")
+    sample = (labelled.join(F.broadcast(rates), ["language", "kind"]).where(part)
+              .select("doc_id", "language", "kind", "rate", features("text").alias("f")).toPandas().sort_values("doc_id"))
+    if (sample["kind"] == GOOD).nunique() < 2:
         return None
-    return TextClassifier(list(sample["f"]), sample["good"].to_numpy(bool))
+    return TextClassifier([np.frombuffer(f, np.int32) for f in sample["f"]], sample["kind"].to_numpy(), sample["language"].to_numpy(str), sample["rate"].to_numpy())
 
 
 def shrunk(groups: DataFrame, keys: list[str], prior: str, name: str) -> DataFrame:
@@ -127,12 +206,14 @@ def log_odds(p: Column) -> Column:
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, doc_id: str = "doc_id",
-                     text: str = "text", threshold: float = 0.5, max_docs: int = 20_000) -> DataFrame:
+                     text: str = "text", threshold: float = 0.5, max_docs: int = 20_000,
+                     language: Column | None = None) -> DataFrame:
     """``doc_id``, ``text_score``, ``host_share``, ``path_share``, ``quality`` and ``kept`` per row of ``docs``.
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) makes a document good if its
     quality is 1 and it is not toxic. The classifier learns from about
-    ``max_docs`` labelled rows, the site shares from all of them. ``quality``
+    ``max_docs`` labelled rows, as many of each ``language`` and kind as there
+    are or fit, the site shares from all of them. ``quality``
     is the probability of a good document; ``kept`` those of ``threshold`` and
     more. Null hosts and paths count as empty ones; unseen ones get the share
     above them; null texts are judged as empty; repeated rows stay. Without
@@ -140,9 +221,11 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     """
     blank = F.lit("")
     good = labels.where("quality is not null").groupBy("doc_id").agg(
-        F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+        F.max(F.when(F.col("quality") != 1, POOR).when(F.col("toxic") != 0, TOXIC).otherwise(GOOD)).alias("kind")
+    ).withColumn("good", F.col("kind") == GOOD)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                       F.coalesce(host, blank).alias("host"), F.coalesce(path, blank).alias("path"))
+                       F.coalesce(host, blank).alias("host"), F.coalesce(path, blank).alias("path"),
+                       F.coalesce(blank if language is None else language, blank).alias("language"))
     classifier = train_classifier(rows.join(good, "doc_id"), max_docs)
     record = cut_lineage(site_record(rows.select("doc_id", "host", "path").join(good, "doc_id")), "site-record")
     hosts = cut_lineage(record.select("host", F.col("host_share").alias("own_share")).distinct(), "site-record")

@@ -30,7 +30,7 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
 def site_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document from its text and the record of its source and language section."""
     return quality.classify_quality(table(spark, folder, "documents"), table(spark, folder, "labels"),
-                                    host=F.col("source"), path=F.col("lang"))
+                                    host=F.col("source"), path=F.col("lang"), language=F.col("lang"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

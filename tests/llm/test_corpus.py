@@ -142,6 +142,18 @@ def test_rules_learn_from_few_labels_per_language(spark):
     assert not judged[known & junk].kept.any() and judged[~junk].kept.all() and judged[~known].kept.all()
 
 
+def test_rare_words_of_a_small_language_count():
+    # Made-up words: "vile" ones stand in five of 60 texts of a small language and in none of a large one.
+    random = np.random.default_rng(2)
+    texts = [" ".join(f"{'ab'[i < 60]}{x}" for x in random.integers(100, 400, 60)) for i in range(1_500)]
+    kind = np.where(np.arange(1_500) < 5, quality.TOXIC, quality.GOOD)
+    texts = [t + " vile" if k else t for t, k in zip(texts, kind)]
+    judge = quality.TextClassifier(quality.text_features(texts), kind, np.where(np.arange(1_500) < 60, "b", "a"), np.ones(1_500))
+    plain = " ".join(f"b{x}" for x in random.integers(100, 400, 60))
+    assert judge.log_odds([plain])[0] > 0 > judge.log_odds([plain + " vile"])[0]
+    assert quality.sampling_rates([10, 1_000, 4_000], 1_010) == [1.0, 0.5, 0.125]
+
+
 def test_quality_handles_odd_rows(docs, none, spark):
     labels = spark.createDataFrame([(3, 1, None), (4, None, None)], "doc_id long, quality int, toxic int")
     assert quality.classify_quality(docs, labels, F.col("source"), F.col("lang")).count() == docs.count()
