@@ -18,11 +18,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page.
-SILENT = "script|style|title|textarea|template|noscript|svg|iframe|object|select|button"
+# Elements whose content is never text of the page; the first kinds run to the end of the page if nothing ends them.
+ENDLESS = frozenset("script style title textarea".split())
+SILENT = ENDLESS | frozenset("template noscript svg iframe object select button".split())
+# Those that cannot hold one of their own kind: the next one shows that the end tag is missing.
+SINGLE = frozenset("select button".split())
+ENDS = {tag: re.compile(rf"<(/{'?' if tag in SINGLE else ''}){tag}(?=[\s/>])[^>]*>", re.I) for tag in SILENT}
 PART = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^"'>])*+|[^>]*)>""", re.S | re.I)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^"'>])*+|[^>]*)>""", re.S)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -135,30 +138,41 @@ def text_blocks(page: str | None) -> list[Block]:
             if link:
                 links.append(text)
 
-    for found in PART.finditer(page):
+    unended: set[str] = set()
+    while found := PART.search(page, at):
         say(page[at:found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[2] or "").lower()
         if not tag:
             continue
+        if tag in SILENT and not found[1] and tag not in unended and not (tag == "svg" and found[3].endswith("/")):
+            end = ENDS[tag].search(page, at)
+            if end and end[1]:
+                at = end.end()
+                continue
+            if tag in ENDLESS:
+                at = len(page)
+                break
+            if not end:
+                unended.add(tag)
         if tag == "a":
-            link = not found[2]
+            link = not found[1]
         if tag in INLINE:
             if tag == "br":
                 say(" ")
             continue
         close()
-        if found[2]:
+        if found[1]:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == tag:
                     region = open_tags[i][1]
                     del open_tags[i:]
                     break
-        elif tag not in VOID and not found[4].endswith("/"):
+        elif tag not in VOID and not found[3].endswith("/"):
             if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and open_tags and open_tags[-1][0] == tag:
                 region = open_tags.pop()[1]
             open_tags.append((tag, region))
-            region = region_of(tag, found[4], region)
+            region = region_of(tag, found[3], region)
     say(page[at:])
     close()
     return blocks

@@ -181,6 +181,12 @@ def test_main_text_of_a_page():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("odd", ['<svg class="i"/>', "<button>", "<select>", "<object>", "<svg-icon></svg-icon>", "<button-group></button-group>",
+                                 "<button><p></p><button>Send</button>"])
+def test_text_behind_odd_elements_stays(odd):
+    assert html_text.main_text(f"<article><p>Before it.</p>{odd}<p>Behind it.</p></article>") == "Before it.\nBehind it."
+
+
 def test_roles_are_repaired_at_least_cost(spark):
     # Made-up conversations; the second is longer than one piece.
     turns = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "yes"), (1, 3, "system", None)]
