@@ -98,6 +98,10 @@ def merge_words(ids: np.ndarray, pairs: PairRanks) -> np.ndarray:
     return ids[:, :-1]
 
 
+# Before special tokens among the chunks; no ordinary chunk has a blank.
+SPECIAL = " "
+
+
 class WordCodec:
     """Encoder and decoder for a vocabulary file with word-end BPE."""
 
@@ -152,7 +156,7 @@ class WordCodec:
         out = []
         for part in self.parts(text) if text and "<|" in text else [text or ""]:
             if part in self.special:
-                out.append(part)
+                out.append(SPECIAL + part)
                 continue
             # One character at a time, a capital sigma never becomes the final form.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
@@ -164,7 +168,7 @@ class WordCodec:
         """Token ids of each text. No word crosses white space, so ids are kept per chunk."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self.known.update((token, np.int32(i).tobytes()) for token, i in self.special.items())
+        self.known.update((SPECIAL + token, np.int32(i).tobytes()) for token, i in self.special.items())
         split = [self.chunks(text) for text in texts]
         new = {chunk: self.chunk_words(chunk) for chunk in set(chain.from_iterable(split)).difference(self.known)}
         self.learn(list(set(chain.from_iterable(new.values())).difference(self.known)))

@@ -95,6 +95,13 @@ def test_tokens_equal_the_library(docs):
     assert again.where(F.col("decoded").isNull()).count() == 0
 
 
+def test_special_tokens_in_capitals_are_ordinary_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|ENDOFTEXT|> b", "a <|endoftext|> b"]
+    ids = [i.tolist() for i in bpe.codec(bpe.read_definition(path)).encode(texts)]
+    assert ids == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_length_table_answers_every_limit(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     lengths = [r[0] for r in docs.select(tokens.token_count(docs.sparkSession, F.col("text"), path)).collect()]
