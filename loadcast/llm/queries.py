@@ -13,10 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm import bpe, chat, decontaminate, html_text, language, lines, quality, rules, simhash, tokens
+from loadcast.llm import (
+    bpe, byte_bpe, chat, decontaminate, html_text, language, lines, phrases, quality, rules, simhash, tokens,
+)
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +92,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the bytes they decode to."""
+    found = byte_bpe.encode_documents(table(spark, folder, "documents").select("doc_id", "text"),
+                                      tokenizer_file(MULTILINGUAL_RANKS, tokenizers), decoded="decoded")
+    return found.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return phrases.mine_collocations(table(spark, folder, "documents"))

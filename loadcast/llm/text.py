@@ -48,14 +48,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hashed_words(texts: list[str | None]) -> Words:
-    """Find and hash the words of several texts at once; A-Z count as a-z.
+def hashed_words(texts: list[str | None], word_bytes: np.ndarray = WORD_BYTES) -> Words:
+    """Find and hash the words of several texts at once, runs of ``word_bytes``; A-Z count as a-z.
 
-    A word's hash is a polynomial in its bytes, taken from running sums.
+    A line feed, which no word holds, stands between two texts. A word's hash is a polynomial in its bytes, taken from running sums.
     """
     encoded = [(t or "").encode() for t in texts]
     raw = np.frombuffer(b"\n".join([b"", *encoded, b""]), np.uint8)
-    inside = WORD_BYTES[raw].view(np.int8)
+    inside = word_bytes[raw].view(np.int8)
     turns = np.diff(inside)
     start, end = np.flatnonzero(turns == 1) + 1, np.flatnonzero(turns == -1) + 1
     low = LOWER[raw]
