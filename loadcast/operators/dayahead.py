@@ -113,11 +113,11 @@ MACHINE_EPS = 2.220446049250313e-16
 ZERO_GUARD = 1e-6
 
 
-def station_errors(points: DataFrame) -> DataFrame:
-    """Per station: percent MAPE with zero actuals replaced by 1e-6 and RMSE."""
+def station_errors(points: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Per station, or other ``group``: percent MAPE with zero actuals replaced by 1e-6 and RMSE."""
     a = F.when(F.col("a") == 0, F.lit(ZERO_GUARD)).otherwise(F.col("a"))
     ape = F.abs(a - F.col("p")) / F.greatest(F.abs(a), F.lit(MACHINE_EPS))
-    return points.groupBy(KEY).agg(
+    return points.groupBy(*(group or [KEY])).agg(
         (F.avg(ape) * 100).alias("mape_pct"),
         F.sqrt(F.avg(F.pow(F.col("a") - F.col("p"), 2))).alias("rmse"),
         F.count(F.lit(1)).alias("points"))
