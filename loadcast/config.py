@@ -74,18 +74,15 @@ SELECTION_MIN_ROWS = 1000
 SELECTION_SEED = 42
 TOP_K = 90
 
-# Model tuning search space.
+# Settings that a search tries: share of inputs dropped in training, latest days of context used, and
+# whether the levels of the load and the calendar count; and what is used without a search.
 SEARCH_SPACE = {
-    "hidden_dim": [128, 256, 384, 512],
-    "num_layers": [1, 2, 3],
-    "drop_rate": [0.1, 0.2, 0.3, 0.4, 0.5],
-    "batch_size": [64, 128, 256],
-    "lr": [1e-5, 5e-5, 1e-4, 5e-4, 1e-3],
-    "top_k": [60, 70, 80, 90, 100],
-    "use_stl": [True, False],
-    "power_weight": [0.8, 1.0, 1.2, 1.5],
-    "not_use_power_weight": [0.5, 0.7, 0.8, 1.0, 1.2],
+    "drop_rate": [0.01, 0.05, 0.1, 0.2, 0.3, 0.5],
+    "past_days": [1, 2, 3, 4, 5, 6, 7],
+    "levels": [True, False],
+    "calendar": [True, False],
 }
+DEFAULT_SETTINGS = {"drop_rate": 0.05, "past_days": 7, "levels": True, "calendar": True}
 MAX_RANDOM_TRIALS = 100
 
 # Rows per block of an ordered series; windows run per (station, block).

@@ -35,19 +35,14 @@ def latest_meter_readings(meter: DataFrame) -> DataFrame:
 def device_power_sums(devices: DataFrame) -> DataFrame:
     """Delivered and drawn device power per (station, ts).
 
-    Each device's latest-ingested report per slot counts once. Sums skip NULL
-    and are 0 when every value is NULL. The input is shuffled once on
-    (station, ts): the per-device de-duplication and the per-slot sum then
-    run in the same tasks, and a station with very many devices spreads over
-    all its slots.
+    Each device's latest-ingested report per slot counts once, at the station it
+    names, so a report sent again under a corrected station leaves the first one.
+    Sums skip NULL and are 0 when every value is NULL. The slots of a device are
+    spread over all tasks, and its sums are added up before they are shuffled.
     """
-    per_device = (
-        devices.select(KEY, TS, "instance_id", "power_send", "power_use", "ingested_at")
-        .repartition(KEY, TS)
-        .groupBy(KEY, TS, "instance_id")
-        .agg(F.max_by(F.struct("power_send", "power_use"), "ingested_at").alias("r"))
-    )
-    return per_device.groupBy(KEY, TS).agg(
+    per_device = devices.groupBy("instance_id", TS).agg(
+        F.max_by(F.struct(KEY, "power_send", "power_use"), "ingested_at").alias("r"))
+    return per_device.groupBy(F.col(f"r.{KEY}").alias(KEY), TS).agg(
         F.coalesce(F.sum("r.power_send"), F.lit(0.0)).alias("send_sum"),
         F.coalesce(F.sum("r.power_use"), F.lit(0.0)).alias("use_sum"),
         F.count(F.lit(1)).alias("devices"),
@@ -62,7 +57,8 @@ def merge_station_power(meter: DataFrame, devices: DataFrame,
     dropped. ``not_use_power = total_active_power + send_sum - use_sum``.
     """
     meter = latest_meter_readings(filter_stations(meter, stations))
-    sums = device_power_sums(filter_stations(devices, stations))
+    # Stations are chosen after the newest report has told to which one a device belongs.
+    sums = filter_stations(device_power_sums(devices), stations)
     return meter.join(sums, [KEY, TS], "inner").select(
         TS, KEY, "total_active_power",
         (F.col("total_active_power") + F.col("send_sum") - F.col("use_sum")).alias("not_use_power"),

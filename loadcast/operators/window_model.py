@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from loadcast.config import FUTURE_STEPS, KEY, MAPE_FLOOR, PAST_STEPS, STEPS_PER_DAY, TARGETS, TS
+from loadcast.config import DEFAULT_SETTINGS, FUTURE_STEPS, KEY, MAPE_FLOOR, PAST_STEPS, STEPS_PER_DAY, TARGETS, TS
 from loadcast.functions.calendar import cyclical_time
 from loadcast.functions.numeric import clip_non_negative, finite_or_null
 from loadcast.operators import calendar, series
@@ -42,7 +42,7 @@ NEAREST = 0.1
 # Sums beside the products: absolute error and points of the fitted windows, the same of
 # the validated ones, and relative error and points of those with actuals above the floor.
 ERRORS = ["fit_error", "fit_points", "held_error", "held_points", "ape", "ape_points"]
-DROP_RATE = 0.05
+DROP_RATE = DEFAULT_SETTINGS["drop_rate"]
 
 
 @dataclass(frozen=True)
@@ -182,6 +182,8 @@ def window_sums(rows: DataFrame, models: DataFrame, shape: Shape, keys: list[str
 
 def solve(state: np.ndarray, shape: Shape, drop_rate: float, used: np.ndarray | None = None) -> np.ndarray | None:
     """Weights of every horizon day from its sums; None if a day has no points. Inputs whose numbers ``used`` lacks get none."""
+    if not 0 <= drop_rate < 1:
+        raise ValueError(f"drop_rate {drop_rate} is not in [0, 1)")
     n, out = len(shape.inputs), []
     used = np.arange(n) if used is None else used
     for sums in np.reshape(state, (shape.days, -1)):

@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.config import KEY, TS
+from loadcast.config import KEY, TARGETS, TS
 from loadcast.operators import merge
-from loadcast.runtime import new_table_path
-from loadcast.sources import tables
+from loadcast.runtime import cut_lineage, new_table_path
+from loadcast.sources import station_csv, tables
 
 SERIES_SCHEMA = f"{TS} timestamp_ntz, {KEY} string, total_active_power double, not_use_power double"
 
@@ -58,6 +58,28 @@ def merge_station_power_stream(spark: SparkSession, folder: str) -> DataFrame:
     return current_series(spark, root)
 
 
+def station_csv_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write a CSV file per station to ``target``, a fresh folder by default, and list what the files hold.
+
+    The files are read back; one that differs from the merged series is an error.
+    """
+    target = target or new_table_path(spark, "station_files")
+    series = cut_lineage(merged_series(spark, folder), "merged")
+    station_csv.write_station_files(series, target)
+    stored = station_csv.read_series(spark, target).withColumn("line", F.monotonically_increasing_id())
+    numbers = [F.when(~F.isnan(c), F.col(c)) for c in TARGETS]
+    digest = F.sum(F.xxhash64(TS, *numbers).cast("decimal(38, 0)"))
+    place = F.struct("block", "line")
+    files = cut_lineage(stored.groupBy(KEY, "file").agg(
+        F.count("*").alias("data_lines"), F.min_by(TS, place).alias("first_ts"), F.max_by(TS, place).alias("last_ts"),
+        F.count(F.when(F.col("total_active_power").isNull(), 1)).alias("empty_power"), digest.alias("digest")), "station_files_read")
+    written = series.groupBy(KEY).agg(F.count("*").alias("n"), digest.alias("wanted"))
+    wrong = written.join(files, KEY, "full").where(~(F.col("n").eqNullSafe(F.col("data_lines")) & F.col("wanted").eqNullSafe(F.col("digest"))))
+    if row := wrong.select(KEY).first():
+        raise ValueError(f"the file of station {row[0]} differs from its series")
+    return files.select(KEY, "file", "data_lines", "first_ts", "last_ts", "empty_power")
+
+
 # Latest meter reading per slot, latest device report per device and slot,
 # summed per slot and joined on station and exact time.
 MERGED_SERIES_CTE = """

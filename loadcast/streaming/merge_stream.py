@@ -37,7 +37,8 @@ LOGS = {
     "meter_log": f"{SERIES}, total_active_power double, ingested_at timestamp_ntz",
     "device_log": f"{SERIES}, instance_id bigint, power_send double, power_use double, ingested_at timestamp_ntz",
 }
-MERGED = f"{SERIES}, total_active_power double, not_use_power double"
+# A slot that lost its last device report is written again without being ``present``.
+MERGED = f"{SERIES}, total_active_power double, not_use_power double, present boolean"
 
 
 def counted(df: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -53,10 +54,10 @@ def _latest_meter(df: DataFrame) -> DataFrame:
 
 
 def _latest_device(df: DataFrame) -> DataFrame:
-    return df.groupBy(KEY, TS, "instance_id").agg(
-        F.max_by(F.struct("power_send", "power_use"), "ingested_at").alias("r"),
+    return df.groupBy(TS, "instance_id").agg(
+        F.max_by(F.struct(KEY, "power_send", "power_use"), "ingested_at").alias("r"),
         F.max("ingested_at").alias("ingested_at")).select(
-        KEY, TS, "instance_id", "r.power_send", "r.power_use", "ingested_at")
+        f"r.{KEY}", TS, "instance_id", "r.power_send", "r.power_use", "ingested_at")
 
 
 def read_versions(spark: SparkSession, path: str, columns: str) -> DataFrame:
@@ -91,17 +92,21 @@ class MergeSink:
         device = rows.where(F.col("kind") == "device")
         self._write(_latest_meter(meter), "meter_log", batch_id)
         self._write(_latest_device(device), "device_log", batch_id)
-        touched = rows.select(KEY, TS).distinct()
-        days = [r[0] for r in touched.select(F.to_date(TS)).distinct().collect()]
+        days = [r[0] for r in rows.select(F.to_date(TS)).distinct().collect()]
         if days:
             meter_log = self._log(spark, "meter_log", days)
             device_log = self._log(spark, "device_log", days)
+            # A report that names another station than before changes the slot it leaves as well.
+            left = device_log.join(device.select("instance_id", TS).distinct(), ["instance_id", TS], "left_semi")
+            touched = rows.select(KEY, TS).union(left.select(KEY, TS)).distinct()
             m = meter_log.join(touched, [KEY, TS], "left_semi")
-            d = device_log.join(touched, [KEY, TS], "left_semi")
+            reports = device_log.join(touched, [KEY, TS], "left_semi").select("instance_id", TS).distinct()
+            d = device_log.join(reports, ["instance_id", TS], "left_semi")
             merged = merge.merge_station_power(
                 m.select(TS, KEY, "total_active_power", "ingested_at"),
-                d.select(TS, KEY, "instance_id", "power_send", "power_use", "ingested_at"))
-            self._write(merged, "merged", batch_id)
+                d.select(TS, KEY, "instance_id", "power_send", "power_use", "ingested_at")).withColumn("present", F.lit(True))
+            whole = touched.join(merged, [KEY, TS], "left").withColumn("present", F.col("present").isNotNull())
+            self._write(whole, "merged", batch_id)
         rows.unpersist()
 
 
@@ -140,5 +145,5 @@ def current_series(spark: SparkSession, root: str) -> DataFrame:
     """The target table: each slot's version from the latest batch that touched it."""
     df = read_versions(spark, f"{root.rstrip('/')}/merged", MERGED)
     latest = df.groupBy(KEY, TS).agg(F.max_by(
-        F.struct("total_active_power", "not_use_power"), BATCH).alias("v"))
-    return latest.select(TS, KEY, "v.total_active_power", "v.not_use_power")
+        F.struct("total_active_power", "not_use_power", "present"), BATCH).alias("v"))
+    return latest.where("v.present").select(TS, KEY, "v.total_active_power", "v.not_use_power")

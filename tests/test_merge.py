@@ -1,7 +1,12 @@
+import csv
+import glob
+
+import pytest
 from pyspark.sql import functions as F
 
 from loadcast.plans import merged
 from loadcast.operators import merge
+from loadcast.sources import station_csv
 from tests.oracle import assert_matches
 
 
@@ -61,3 +66,29 @@ def test_small_cases(spark):
     by = {r.station_ref_id: r for r in sums}
     assert by["1716387625733984256"].devices == 2 and by["1716387625733984256"].send_sum == 3.0
     assert by["1716387625733984256"].use_sum == 0.0
+
+
+def test_a_report_sent_again_for_another_station_counts_there_alone(spark):
+    rows = [("s1", 1, 5.0, "2025-03-03 00:01:00"), ("s2", 1, 7.0, "2025-03-03 02:00:00"), ("s1", 2, 1.0, "2025-03-03 00:01:00")]
+    devices = spark.createDataFrame(rows, "station_ref_id string, instance_id long, power_send double, at string").select(
+        "station_ref_id", "instance_id", "power_send", F.lit(None).cast("double").alias("power_use"),
+        F.lit("2025-03-03").cast("timestamp_ntz").alias("ts"), F.to_timestamp_ntz("at").alias("ingested_at"))
+    assert {r.station_ref_id: (r.send_sum, r.devices) for r in merge.device_power_sums(devices).collect()} == {"s1": (1.0, 1), "s2": (7.0, 1)}
+
+
+STATION_FILES_SQL = merged.MERGED_SERIES_SQL.replace("SELECT * FROM merged", """SELECT station_ref_id,
+  'merged_station_' || station_ref_id || '.csv' AS file, count(*) AS data_lines, min(ts) AS first_ts, max(ts) AS last_ts,
+  count(*) FILTER (total_active_power IS NULL OR isnan(total_active_power)) AS empty_power FROM merged GROUP BY 1""")
+
+
+def test_station_files_hold_the_merged_series(spark, odd, tmp_path):
+    assert_matches(merged.station_csv_files(spark, odd, f"{tmp_path}/files"), odd, STATION_FILES_SQL, key=["station_ref_id"])
+    for path in glob.glob(f"{tmp_path}/files/*.csv"):
+        with open(path, newline="") as file:
+            lines = list(csv.reader(file))
+        assert lines[0] == ["ts", "station_ref_id", "total_active_power", "not_use_power"]
+        assert [line[0] for line in lines[1:]] == sorted(line[0] for line in lines[1:]) and {f"merged_station_{line[1]}.csv" for line in lines[1:]} == {path.rsplit("/", 1)[1]}
+    with pytest.raises(ValueError, match="has no column power"):
+        station_csv.read_series(spark, f"{tmp_path}/files", {"total_active_power": "power"})
+    with pytest.raises(FileExistsError):
+        merged.station_csv_files(spark, odd, f"{tmp_path}/files")
