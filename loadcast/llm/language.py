@@ -193,7 +193,14 @@ def identify_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 
 def keep_identified(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, columns as they are."""
+    """The rows of ``docs`` whose text is in some language; a row without a ``lang`` gets the predicted one.
+
+    Null, empty and letterless texts go. If no row says its language, none can be
+    predicted: all other texts stay, and their ``lang`` stays null.
+    """
     columns = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     tagger = train_tagger(columns.where(~held_out(F.col("doc_id"))))
-    return docs.where(predict(F.col(text), tagger)["lang_pred"] != UNKNOWN)
+    if tagger is None:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    said = docs.withColumn("_said", predict(F.col(text), tagger)["lang_pred"]).where(F.col("_said") != UNKNOWN)
+    return said.withColumn(lang, F.coalesce(F.col(lang), F.col("_said"))).drop("_said")

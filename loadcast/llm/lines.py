@@ -102,8 +102,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, doc_id:
         "_doc", "_hash", "_dropped")
     lines = F.split(whole, "\n")
     joined = docs.join(dropped, (order == F.col("_doc")) & (F.xxhash64(whole) == F.col("_hash")), "left")
-    kept = F.when(F.col("_dropped").isNull(), whole).otherwise(F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped"), lambda i: F.get(lines, i)), "\n"))
+    # As the element of an array, the split text is one value; named directly, it would be split again for every line.
+    left = F.transform(F.array(lines), lambda split: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_dropped"), lambda i: F.get(split, i)), "\n"))[0]
+    kept = F.when(F.col("_dropped").isNull(), whole).otherwise(left)
     new = {text: kept, "n_lines": F.size(lines).cast("long"),
            "n_dropped": F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long")}
     return joined.withColumns(new).drop("_doc", "_hash", "_dropped")

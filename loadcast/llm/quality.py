@@ -152,8 +152,15 @@ def sampling_rates(counts: list[int], wanted: int) -> list[float]:
     return [min(1.0, quota / n) for n in counts]
 
 
-def train_classifier(labelled: DataFrame, max_docs: int = 20_000) -> TextClassifier | None:
-    """Fit on about ``max_docs`` rows of ``(doc_id, text, language, kind)``; None unless good and other ones occur."""
+def train_classifier(docs: DataFrame, kinds: DataFrame, max_docs: int = 20_000, max_features: int = 2_000) -> TextClassifier | None:
+    """Fit on labelled rows of ``docs`` (``doc_id, text, language``); None unless good and other ones occur.
+
+    ``kinds`` (``doc_id, kind``) has the labels. The sample is drawn from ids,
+    languages and labels alone, about ``max_docs`` of them, and then looked up
+    among the texts, which never move. A text with more than ``max_features``
+    features is learned from by that many, evenly spread.
+    """
+    labelled = cut_lineage(docs.select("doc_id", "language").join(kinds.select("doc_id", "kind"), "doc_id"), "labelled")
     groups = labelled.groupBy("language", "kind").count().collect()
     if len({g["kind"] == GOOD for g in groups}) < 2:
         return None
@@ -161,13 +168,14 @@ def train_classifier(labelled: DataFrame, max_docs: int = 20_000) -> TextClassif
     # Packed 32-bit integers, which take a tenth of the memory of a list.
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([f.astype(np.int32).tobytes() for f in text_features(list(texts))], dtype=object)
+        return pd.Series([f[::-(-len(f) // max_features)].astype(np.int32).tobytes() for f in text_features(list(texts))], dtype=object)
 
-    rates = labelled.sparkSession.createDataFrame(
+    rates = docs.sparkSession.createDataFrame(
         [(g["language"], g["kind"], r) for g, r in zip(groups, sampling_rates([g["count"] for g in groups], max_docs))],
         "language string, kind int, rate double")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * F.col("rate")
-    sample = (labelled.join(F.broadcast(rates), ["language", "kind"]).where(part)
+    chosen = cut_lineage(labelled.join(F.broadcast(rates), ["language", "kind"]).where(part).distinct(), "sampled-labels")
+    sample = (docs.select("doc_id", "language", "text").join(F.broadcast(chosen), ["doc_id", "language"])
               .select("doc_id", "language", "kind", "rate", features("text").alias("f")).toPandas().sort_values("doc_id"))
     if (sample["kind"] == GOOD).nunique() < 2:
         return None
@@ -183,7 +191,7 @@ def shrunk(groups: DataFrame, keys: list[str], prior: str, name: str) -> DataFra
     share, p = F.col("good") / F.col("n"), F.col(prior)
     wanted = groups.where("n > 0").agg(
         F.sum(F.col("n") * (share - p) ** 2).alias("seen"), F.sum(p * (1 - p)).alias("chance"),
-        F.sum(F.col("n") * p * (1 - p)).alias("whole")).first()
+        F.sum((F.col("n") - 1) * p * (1 - p)).alias("whole")).first()
     between = max(1e-6, ((wanted["seen"] or 0) - (wanted["chance"] or 0)) / max(1e-9, wanted["whole"] or 0))
     weight = float(np.clip(1 / between - 1, 1, 10_000))
     return groups.select(*keys, ((F.col("good") + weight * p) / (F.col("n") + weight)).alias(name))
@@ -226,7 +234,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(host, blank).alias("host"), F.coalesce(path, blank).alias("path"),
                        F.coalesce(blank if language is None else language, blank).alias("language"))
-    classifier = train_classifier(rows.join(good, "doc_id"), max_docs)
+    classifier = train_classifier(rows, good, max_docs)
     record = cut_lineage(site_record(rows.select("doc_id", "host", "path").join(good, "doc_id")), "site-record")
     hosts = cut_lineage(record.select("host", F.col("host_share").alias("own_share")).distinct(), "site-record")
     overall = record.select("global_share").first()

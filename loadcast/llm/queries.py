@@ -55,7 +55,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
-    return found.withColumn("fingerprint", simhash.fingerprint_hex(F.col("fingerprint")))
+    return found.select("doc_id", simhash.fingerprint_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
 def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

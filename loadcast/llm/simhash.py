@@ -144,16 +144,16 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
+    """``(doc_id, fingerprint, component_id, text_hash)`` for every row of ``docs``.
 
     Words are runs without ASCII white space, with A-Z in lower case; shingles
     are ``words`` words long. Documents whose fingerprints differ in ``bits``
     bits at most are linked, and ``component_id`` is the smallest id that links
     reach. A null, empty or blank text has fingerprint zero and links like any
     other; repeated rows stay; null ids stay null and never name a component
-    unless it has no other id. Other columns of ``docs`` are not read.
+    unless it has no other id. ``text_hash`` tells rows with the same id apart. Other columns of ``docs`` are not read.
     """
-    rows = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"),
+    rows = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                                    fingerprint_column(F.col(text), words).alias("fingerprint")), "simhash")
     prints = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
     roots = connected_components(near_links(prints, bits)).withColumnsRenamed({"node": "fingerprint"})
@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4, doc_id: str
               .withColumn("root", F.coalesce("root", "fingerprint")))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = rooted.join(first, "root").select("fingerprint", "component_id")
-    return rows.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def keep_first_of_group(docs: DataFrame, words: int = 4, bits: int = 4, doc_id: str = "doc_id",
@@ -173,8 +173,8 @@ def keep_first_of_group(docs: DataFrame, words: int = 4, bits: int = 4, doc_id:
     """
     found = near_duplicates(docs, words, bits, doc_id, text)
     lost = cut_lineage(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                       .select(F.col("doc_id").alias("_doc")).distinct(), "simhash-lost")
-    return docs.join(lost, F.col(doc_id).eqNullSafe(F.col("_doc")), "left_anti")
+                       .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct(), "simhash-lost")
+    return docs.join(lost, F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
 
 
 def fingerprint_hex(fingerprint: Column) -> Column:
