@@ -131,14 +131,20 @@ def mine_shards(texts: DataFrame, min_count: int) -> list[Broadcast]:
     for name in ("words", "pairs", "phrases"):
         counts = count_keys(texts, levels)
         if supports is None:
-            counts = cut_lineage(counts, f"shard-{name}")
+            counts = cut_lineage(counts, "shard-words")
             # A shard's support is its share of the language's words; languages with one hash only lower it.
             language = Window.partitionBy(F.shiftright("part", SHARD_BITS))
             sizes = counts.groupBy(part).agg(F.sum("n").alias("size"))
             supports = cut_lineage(sizes.select(
                 "part", (min_count * F.col("size") / F.sum("size").over(language)).alias("support")), "shard-supports")
         # There are at most two to the power of ``PART_BITS`` supports.
+        # The factor keeps rounding from raising a support.
         frequent = counts.withColumn("part", part).join(F.broadcast(supports), "part").where("n >= support * 0.999999")
+        if name == "words":
+            # All counts of words are at hand, so those that are rare in the whole corpus go as well.
+            word = F.shiftright("key", PART_BITS)
+            known = counts.groupBy(word.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+            frequent = frequent.join(known.select("word"), word == F.col("word"), "left_semi")
         levels.append(texts.sparkSession.sparkContext.broadcast(bit_table(frequent)))
         if name == "words":
             release(counts)
@@ -159,6 +165,8 @@ def count_phrases(texts: DataFrame, levels: list[Broadcast], min_count: int) ->
                 yield pd.DataFrame({"lang": sizes.index, "phrase": "", "words": 0, "n": sizes.to_numpy()})
                 starts, ends = words.start, words.end
                 for length, at, value in phrases_of(words, seed[row:row + len(some)], tables):
+                    if not len(at):
+                        break
                     _, first, n = np.unique(value, return_index=True, return_counts=True)
                     at = at[first]
                     parts = [[words.data[a:b] for a, b in zip(starts[at + i].tolist(), ends[at + i].tolist())] for i in range(length)]
@@ -182,8 +190,10 @@ def mine_collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, te
     null and empty texts have no words; repeated rows count each; other columns
     are not read.
     """
+    # Whole files make a shard, so what a task counts belongs to few of them; rows from elsewhere are one shard.
+    shard = F.pmod(F.xxhash64(F.input_file_name()), F.lit(1 << SHARD_BITS)).cast("int")
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"),
-                        F.pmod(F.xxhash64(text), F.lit(1 << SHARD_BITS)).cast("int").alias("shard")).where("text is not null")
+                        shard.alias("shard")).where("text is not null")
     counts = cut_lineage(count_phrases(texts, mine_shards(texts, min_count), min_count), "phrase-counts")
     total = counts.where("words = 0").select("lang", F.col("n").alias("total"))
     words, long = F.split("phrase", " "), counts.where("words > 1")

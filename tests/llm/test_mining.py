@@ -82,7 +82,7 @@ def plain_collocations(rows, min_count, top):
     return sorted(out)
 
 
-def test_collocations_equal_all_counts(spark):
+def test_collocations_equal_all_counts(spark, tmp_path):
     random = np.random.default_rng(4)
     words = [f"W{i}" if i % 9 else f"é{i}" for i in range(60)]
     weight = 1 / np.arange(1, 61)
@@ -90,9 +90,12 @@ def test_collocations_equal_all_counts(spark):
             for i in range(400)]
     # One text repeated often, one very long, and some without words.
     rows += [("again and again the same text", "aa")] * 200 + [("la " * 20_000, "bb"), (None, "aa"), ("", "cc"), (" .,\n", "aa"), ("\x1c \xa0 x", "aa")]
-    docs = spark.createDataFrame([(t, k, i) for i, (t, k) in enumerate(rows)], "text string, lang string, n int").repartition(7)
-    got = sorted(tuple(r) for r in phrases.mine_collocations(docs, min_count=15, top=50).collect())
-    assert got == plain_collocations(rows, 15, 50) and len(got) > 100
+    docs = spark.createDataFrame([(t, k, i) for i, (t, k) in enumerate(rows)], "text string, lang string, n int")
+    docs.repartition(20).write.parquet(f"{tmp_path}/docs")
+    # Twenty files are dealt into shards; a table that no file holds is one shard.
+    for table in (spark.read.parquet(f"{tmp_path}/docs"), docs):
+        got = sorted(tuple(r) for r in phrases.mine_collocations(table, min_count=15, top=50).collect())
+        assert got == plain_collocations(rows, 15, 50) and len(got) > 100
     assert phrases.mine_collocations(docs.limit(0)).count() == 0
 
 
