@@ -168,7 +168,8 @@ def predict(text: Column, tagger: ByteTagger | None) -> Column:
                 else (UNKNOWN, 0.0) for t, p in zip(texts, rows)]
         return pd.DataFrame(said, columns=["lang_pred", "score"])
 
-    return tagged(text)
+    # Otherwise Spark would read the texts once for a filter and once more for the result.
+    return tagged.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:
