@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.runtime import cut_lineage
@@ -112,19 +112,31 @@ def render(said: tuple[int, ...], texts: list[str | None], entry: int, leave: in
 
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of rows with one conversation id, each with its cost table. Rows come sorted."""
+    """Runs of up to ``PIECE_TURNS`` rows of one conversation, each with its cost table. Rows come sorted.
+
+    A run that is open at the end of a batch goes on in the next one.
+    """
     known = {role: i for i, role in enumerate(ROLES) if role}
+    columns = ["conv", "place", "said", "texts", "costs"]
+    first, said, texts = (None, 0), [], []
+
+    def piece() -> tuple:
+        return *first, said, texts, piece_costs(tuple(said))
+
     for batch in batches:
-        if not len(batch):
-            continue
-        conv, said = batch["conv"].tolist(), [known.get(r, 0) for r in batch["role"]]
-        texts, place, rows = batch["text"].tolist(), batch["place"].tolist(), []
-        at = 0
-        for i in range(1, len(batch) + 1):
-            if i == len(batch) or conv[i] != conv[at] or i - at == PIECE_TURNS:
-                rows.append((conv[at], place[at], said[at:i], texts[at:i], piece_costs(tuple(said[at:i]))))
-                at = i
-        yield pd.DataFrame(rows, columns=["conv", "place", "said", "texts", "costs"])
+        rows = []
+        for conv, place, role, text in zip(*(batch[c].tolist() for c in ("conv", "place", "role", "text"))):
+            if said and (conv != first[0] or len(said) == PIECE_TURNS):
+                rows.append(piece())
+                said, texts = [], []
+            if not said:
+                first = conv, place
+            said.append(known.get(role, 0))
+            texts.append(text)
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+    if said:
+        yield pd.DataFrame([piece()], columns=columns)
 
 
 def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -134,8 +146,9 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     Turns are taken in order of ``turn``, then role and text; null turns come
     first and repeated rows count as turns. A role other than system, user and
     assistant, or null, has to be relabelled; a null text is empty. Rows with a
-    null ``conv_id`` form one conversation. Nearly every conversation is one
-    row; the texts of a longer one's parts, joined in order, are the whole.
+    null ``conv_id`` form one conversation. A conversation of up to
+    ``PIECE_TURNS`` turns is one row; the texts of a longer one's parts, joined
+    in order, are the whole.
     Other columns are not read; an empty table gives no rows.
     """
     key = F.to_json(F.struct(F.col(conv_id).alias("id")))
@@ -152,21 +165,31 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     def ways(tables: pd.Series) -> pd.Series:
         return pd.Series([cheapest_way([np.array(t["costs"]).reshape(4, 4) for t in conv]) for conv in tables], dtype=object)
 
-    chained = (pieces.groupBy("conv").agg(F.sort_array(F.collect_list(F.struct("place", "costs"))).alias("tables"))
-               .select(F.size("tables").alias("n_parts"), F.col("tables.place").alias("places"), ways("tables").alias("ways"))
-               .select("n_parts", F.posexplode(F.arrays_zip("places", "ways")).alias("part", "w"))
-               .select("n_parts", "part", F.col("w.places").alias("place"), "w.ways.*"))
+    chained = (pieces.groupBy("conv").agg(F.sort_array(F.collect_list(F.struct("place", "costs"))).alias("tables"),
+                                           F.sum(F.size("said")).alias("turns"))
+               .select("turns", F.size("tables").alias("n_parts"), F.col("tables.place").alias("places"), ways("tables").alias("ways"))
+               .select("turns", "n_parts", F.posexplode(F.arrays_zip("places", "ways")).alias("part", "w"))
+               .select("turns", "n_parts", "part", F.col("w.places").alias("place"), "w.ways.*"))
 
     @F.pandas_udf("n_merged long, n_relabelled long, n_inserted long, text string")
     def rendered(said: pd.Series, texts: pd.Series, entry: pd.Series, leave: pd.Series, last: pd.Series) -> pd.DataFrame:
         rows = [render(tuple(map(int, s)), t, e, x, z) for s, t, e, x, z in zip(said, texts, entry, leave, last)]
         return pd.DataFrame(rows, columns=["n_merged", "n_relabelled", "n_inserted", "text"])
 
+    def parts(chosen: Column) -> DataFrame:
+        return (pieces.join(chained.where(chosen), "place")
+                .withColumn("r", rendered("said", "texts", "entry", "leave", F.col("part") == F.col("n_parts") - 1))
+                .select("conv", "part", "n_parts", F.size("said").cast("long").alias("n_turns"), "r.*"))
+
+    # Ranges may end within a conversation; the parts of a short one are put together again.
+    torn = (F.col("n_parts") > 1) & (F.col("turns") <= PIECE_TURNS)
+    counts = ["n_turns", "n_merged", "n_relabelled", "n_inserted"]
+    mended = parts(torn).groupBy("conv").agg(
+        F.lit(0).alias("part"), F.lit(1).alias("n_parts"), *[F.sum(c).alias(c) for c in counts],
+        F.array_join(F.sort_array(F.collect_list(F.struct("part", "text")))["text"], "").alias("text"))
     id_type = turns.schema[conv_id].dataType
-    return (pieces.join(chained, "place")
-            .withColumn("r", rendered("said", "texts", "entry", "leave", F.col("part") == F.col("n_parts") - 1))
-            .select(F.get_json_object("conv", "$.id").cast(id_type).alias("conv_id"), "part", "n_parts",
-                    F.size("said").cast("long").alias("n_turns"), "r.*"))
+    return parts(~torn).union(mended).select(
+        F.get_json_object("conv", "$.id").cast(id_type).alias("conv_id"), "part", "n_parts", *counts, "text")
 
 
 def cheapest_way(tables: list[np.ndarray]) -> list[dict[str, int]]:

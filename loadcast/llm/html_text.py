@@ -1,16 +1,19 @@
 """Main text of web pages from flat text blocks and a small decision tree.
 
 A page is cut into blocks at block-level tags. Each block has its word count and
-link density, those of the blocks before and behind it, and the kind of region
-it lies in. A tree trained on the labelled table below tells article blocks from
-menus, notices, comments and other page furniture.
+link density, those of its neighbours, the number of linked blocks in a row, the
+kind of region it lies in and how much text the page has in better regions. A
+tree trained on the labelled table below tells article blocks from menus,
+notices, comments and other page furniture.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,67 +32,117 @@ PART = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-FURNITURE = frozenset("nav header footer aside form menu dialog head".split())
-CONTENT = frozenset("article main".split())
+# Elements that never hold the main text.
+FURNITURE = frozenset("nav footer aside menu dialog head".split())
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# What names of elements say: page furniture wherever it stands,
 FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|alert|banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|cookies?|"
-    r"dialog|disclaimer|disqus|footer|form|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
-    r"overlay|pagination|paywall|popup|promo\w*|recommend\w*|related|replies|reply|respond|search|share|sharing|sidebar|"
-    r"signup|skip|social|sponsor\w*|subscribe|tags|teasers?|toolbar|topbar|widgets?)(?![a-z])", re.I)
-HEAD_NAMES = re.compile(r"(?<![a-z])header(?![a-z])", re.I)
-CONTENT_NAMES = re.compile(r"(?<![a-z])(?:article|articlebody|body|content|entry|main|post|story|text)(?![a-z])", re.I)
-
-# Blocks labelled by hand: region (-1 furniture, 0 neither, 1 content), words and link
-# density of the block, of the one before and of the one behind, and whether it is main text.
+    r"ads?|advert.*|alert|banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|cookies?|dialog|disclaimer|"
+    r"disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|paywall|popup|promo.*|"
+    r"replies|reply|respond|signup|sponsor.*|subscribe|teasers?")
+# furniture unless other words give the name another meaning,
+DOUBTFUL_NAMES = re.compile(r"form|overlay|recommend.*|related|search|share|sharing|sidebar|skip|social|tags|toolbar|topbar|widgets?")
+FILLERS = frozenset("area articles bar block bottom box buttons container icons inner item items left links list news outer panel "
+                    "posts primary right secondary section site stories top wrap wrapper".split())
+# the main text,
+CONTENT_NAMES = frozenset("article articlebody body content entry main page post story text".split())
+# and how a page is laid out, as in "with-sidebar".
+LAYOUT = frozenset("has hide is no show with without".split())
+# Kinds of regions.
+SURE_FURNITURE, DOUBTFUL, PLAIN, CONTENT = -2, -1, 0, 1
+# The head of the page, or of the content if it stands there.
+HEADER = 2
+
+# Blocks labelled by hand: region, linked blocks in a row, unlinked words in better regions,
+# words and link density of the block, of the one before and of the one behind, and whether it is main text.
 LABELLED = """
- 1   8 0.0    6 1.0   60 0.0  1
- 1  60 0.0    8 0.0   45 0.0  1
- 1  45 0.1   60 0.0    3 0.0  1
- 1   3 0.0   45 0.1   70 0.0  1
- 1   1 0.0    2 0.0    5 0.0  1
- 1  12 0.3   40 0.0   30 0.0  1
- 1  25 0.0   30 0.0    9 0.3  1
- 1   5 0.0    0 0.0    0 0.0  1
- 1   7 1.0   50 0.0   40 0.0  1
- 1  90 0.0   20 0.0    4 1.0  1
--1   1 1.0    0 0.0    1 1.0  0
--1   1 1.0    1 1.0    8 0.0  0
--1   8 0.0    1 1.0   60 0.0  0
--1  30 0.0   25 0.0   40 0.0  0
--1  40 0.0   30 0.0   12 0.0  0
--1  12 0.2   40 0.0    0 0.0  0
--1  70 0.0   60 0.0    5 0.5  0
--1   4 0.0   80 0.0    3 0.0  0
--1   9 0.0   50 0.0    0 0.0  0
--1   3 0.5   12 0.0    9 0.0  0
--1   7 0.0    3 1.0   55 0.0  0
--1  55 0.0    7 0.0   40 0.0  0
--1  40 0.0   55 0.0   35 0.1  0
--1  35 0.1   40 0.0    6 0.0  0
--1   5 0.0   40 0.0   30 0.0  0
--1  22 0.0    5 0.0   18 0.0  0
--1  18 0.2   22 0.0    2 1.0  0
--1  80 0.0    0 0.0    0 0.0  0
- 0   1 1.0    0 0.0    1 1.0  0
- 0   2 1.0    1 1.0    2 1.0  0
- 0   3 1.0    2 1.0   40 0.0  0
- 0   6 0.8    3 1.0    4 1.0  0
- 0  20 0.9    6 0.8    5 1.0  0
- 0  30 0.7   20 0.9    4 0.0  0
- 0   4 0.0    2 1.0    3 1.0  0
- 0   6 0.0   50 0.0    0 0.0  0
- 0   5 0.0    3 1.0    0 0.0  0
- 0   4 0.0    4 1.0    2 1.0  0
- 0   7 0.0    3 1.0   55 0.0  1
- 0  55 0.0    7 0.0   40 0.0  1
- 0  40 0.0   55 0.0   35 0.1  1
- 0  35 0.1   40 0.0    6 0.0  1
- 0   5 0.0   40 0.0   30 0.0  1
- 0  22 0.0    5 0.0   18 0.0  1
- 0  18 0.2   22 0.0    2 1.0  1
- 0  80 0.0    0 0.0    0 0.0  1
+ 1  0    0    8 0.0    6 1.0   60 0.0  1
+ 1  0    0   60 0.0    8 0.0   45 0.0  1
+ 1  0    0   45 0.1   60 0.0    3 0.0  1
+ 1  0    0    3 0.0   45 0.1   70 0.0  1
+ 1  0    0    1 0.0    2 0.0    5 0.0  1
+ 1  0    0   12 0.3   40 0.0   30 0.0  1
+ 1  0    0   25 0.0   30 0.0    9 0.3  1
+ 1  0    0    5 0.0    0 0.0    0 0.0  1
+ 1  0    0    2 0.0    9 0.0    4 1.0  1
+ 1  0    0    6 0.0   50 0.0    0 0.0  1
+ 1  0    0   70 0.0   60 0.0    0 0.0  1
+ 1  0    0    4 0.0    2 1.0    3 1.0  1
+ 1  0    0    2 0.0    4 1.0    1 0.0  1
+ 1  0    0    5 0.0    3 1.0    0 0.0  1
+ 1  0    0    1 0.0   90 0.0    1 1.0  1
+ 1  1    0    7 1.0   50 0.0   40 0.0  1
+ 1  1    0    6 1.0   30 0.0    0 0.0  1
+ 1  2    0    7 1.0    1 1.0    2 1.0  1
+ 1  2    0    2 1.0    7 1.0   60 0.0  1
+ 1  0    0   90 0.0   20 0.0    4 1.0  1
+ 1  3    0    2 1.0   60 0.0    5 1.0  0
+ 1  4    0    4 1.0   60 0.0    5 1.0  0
+ 1  4    0    5 1.0    4 1.0    7 1.0  0
+ 1  4    0    7 1.0    5 1.0    3 1.0  0
+ 1  5    0    3 1.0    7 1.0   50 0.0  0
+ 1  9    0    1 1.0    2 1.0    1 1.0  0
+-2  5  400    1 1.0    0 0.0    1 1.0  0
+-2  5    0    1 1.0    1 1.0    8 0.0  0
+-2  0  400    8 0.0    1 1.0   60 0.0  0
+-2  0    0   30 0.0   25 0.0   40 0.0  0
+-2  0   60   40 0.0   30 0.0   12 0.0  0
+-2  0    9   12 0.2   40 0.0    0 0.0  0
+-2  0  150   70 0.0   60 0.0    5 0.5  0
+-2  0    0    4 0.0   80 0.0    3 0.0  0
+-2  0   30    9 0.0   50 0.0    0 0.0  0
+-2  0    0    7 0.0    3 1.0   55 0.0  0
+-2  0    0   55 0.0    7 0.0   40 0.0  0
+-2  0    2   80 0.0    0 0.0    0 0.0  0
+-1  0  400    7 0.0    3 1.0   55 0.0  0
+-1  0   60   55 0.0    7 0.0   40 0.0  0
+-1  0   90   40 0.0   55 0.0   35 0.1  0
+-1  0  150    5 0.0   40 0.0   30 0.0  0
+-1  0   40   80 0.0    0 0.0    0 0.0  0
+-1  0   30    2 0.0   36 0.0   30 0.0  0
+-1  0  300    4 0.0   45 0.0   30 0.0  0
+-1  3    0    2 1.0    1 1.0    2 1.0  0
+-1  1    7    1 1.0    0 0.0    8 0.0  0
+-1  1    0    2 1.0    4 0.0   30 0.0  0
+-1  0    0    2 0.0    0 0.0    1 0.0  0
+-1  0    0    1 0.0    2 0.0    3 0.0  0
+-1  0    0    7 0.0    3 1.0   55 0.0  1
+-1  0    0   55 0.0    7 0.0   40 0.0  1
+-1  0    0   40 0.0   55 0.0   35 0.1  1
+-1  0    9    5 0.0   40 0.0   30 0.0  1
+-1  0    0    2 0.0   40 0.0   30 0.0  1
+-1  0    0   40 0.0    0 0.0    2 0.0  1
+-1  0    0    4 0.0   25 0.0   20 0.0  1
+-1  0    0   30 0.0    2 0.0    0 0.0  1
+-1  0    0   80 0.0    0 0.0    0 0.0  1
+ 0  3    0    1 1.0    0 0.0    1 1.0  0
+ 0  3  400    2 1.0    1 1.0    2 1.0  0
+ 0  3    0    3 1.0    2 1.0   40 0.0  0
+ 0  1   60    6 0.8    3 1.0    4 1.0  0
+ 0  2    0   20 0.9    6 0.8    5 1.0  0
+ 0  1    0   30 0.7   20 0.9    4 0.0  0
+ 0  0  400    4 0.0    2 1.0    3 1.0  0
+ 0  0    0    6 0.0   50 0.0    0 0.0  0
+ 0  0   60    5 0.0    3 1.0    0 0.0  0
+ 0  0    0    4 0.0    4 1.0    2 1.0  0
+ 0  0  400    7 0.0    3 1.0   55 0.0  1
+ 0  0    0   55 0.0    7 0.0   40 0.0  1
+ 0  0   60   40 0.0   55 0.0   35 0.1  1
+ 0  0    0   35 0.1   40 0.0    6 0.0  1
+ 0  0  400    5 0.0   40 0.0   30 0.0  1
+ 0  0    0   40 0.0    1 1.0    2 0.0  1
+ 0  0    0    4 0.0   22 0.0   18 0.0  1
+ 0  0   60    6 0.0   70 0.0   25 0.0  1
+ 0  0    0    3 0.0   60 0.0    2 0.0  0
+ 0  0   60   25 0.0    2 0.0    3 0.0  1
+ 0  0    0    3 0.0   45 0.0   25 0.0  1
+ 0  0    0   22 0.0    5 0.0   18 0.0  1
+ 0  0   60   18 0.2   22 0.0    2 1.0  1
+ 0  0    0   80 0.0    0 0.0    0 0.0  1
 """
+# Share of linked words from which a block counts as a link.
+LINKED = 0.8
 
 
 class Block(NamedTuple):
@@ -99,18 +152,49 @@ class Block(NamedTuple):
     linked: float
 
 
+def named_region(names: str) -> int:
+    """The kind of region that class names, ids and roles speak of."""
+    found = PLAIN
+    for name in names.replace('"', " ").replace("'", " ").split():
+        parts = [part.lower() for part in NAME_PARTS.findall(name)]
+        if not LAYOUT.isdisjoint(parts):
+            continue
+        if any(map(FURNITURE_NAMES.fullmatch, parts)):
+            return SURE_FURNITURE
+        doubtful = [bool(DOUBTFUL_NAMES.fullmatch(part)) for part in parts]
+        if any(doubtful):
+            if found == PLAIN and all(d or part in FILLERS or part in CONTENT_NAMES for d, part in zip(doubtful, parts)):
+                found = DOUBTFUL
+        elif not CONTENT_NAMES.isdisjoint(parts) and "header" not in parts:
+            found = CONTENT
+        elif "header" in parts and found == PLAIN:
+            found = HEADER
+    return found
+
+
 def region_of(tag: str, attributes: str, around: int) -> int:
-    """The region that an element opens inside the region ``around``."""
-    if tag in FURNITURE and not (tag == "header" and around == 1):
-        return -1
-    if tag in CONTENT:
-        return -1 if around == -1 else 1
-    if attributes and tag not in ("body", "html") and (names := " ".join(NAMES.findall(attributes))):
-        if FURNITURE_NAMES.search(names) or around != 1 and HEAD_NAMES.search(names):
-            return -1
-        if around == 0 and CONTENT_NAMES.search(names):
-            return 1
-    return around
+    """The region that an element opens inside the region ``around``.
+
+    ``main`` always holds content, ``article`` unless it stands in furniture.
+    Doubtful elements are furniture inside the content; elsewhere they may be
+    wrappers of the whole page.
+    """
+    if tag == "main":
+        return CONTENT
+    if tag in FURNITURE:
+        return SURE_FURNITURE
+    named = named_region(" ".join(NAMES.findall(attributes))) if attributes and tag not in ("body", "html") else PLAIN
+    if named == SURE_FURNITURE:
+        return SURE_FURNITURE
+    if around == SURE_FURNITURE:
+        return around
+    if tag == "article":
+        return CONTENT
+    if tag == "header" or named == HEADER:
+        return around if around == CONTENT else SURE_FURNITURE
+    if tag == "form" or named == DOUBTFUL:
+        return SURE_FURNITURE if around == CONTENT else DOUBTFUL
+    return CONTENT if named == CONTENT else around
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -179,9 +263,17 @@ def text_blocks(page: str | None) -> list[Block]:
 
 
 def features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Region, then words and link density of each block and of its neighbours."""
+    """One row per block, with the columns of the labelled table."""
     own = [(0, 0.0), *((b.words, b.linked) for b in blocks), (0, 0.0)]
-    return [(b.region, *own[i + 1], *own[i], *own[i + 2]) for i, b in enumerate(blocks)]
+    in_row: list[int] = []
+    for (_, linked), run in groupby(blocks, lambda b: (b.region, b.linked >= LINKED)):
+        n = len(list(run))
+        in_row += [n if linked else 0] * n
+    said = Counter()
+    for b in blocks:
+        said[b.region] += b.words * (1 - b.linked)
+    better = {region: sum(n for other, n in said.items() if other > region) for region in said}
+    return [(b.region, in_row[i], better[b.region], *own[i + 1], *own[i], *own[i + 2]) for i, b in enumerate(blocks)]
 
 
 def grow(rows: np.ndarray, main: np.ndarray) -> tuple | bool:

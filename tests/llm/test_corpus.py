@@ -194,6 +194,48 @@ def test_text_behind_odd_elements_stays(odd):
     assert html_text.main_text(f"<article><p>Before it.</p>{odd}<p>Behind it.</p></article>") == "Before it.\nBehind it."
 
 
+LONG = "<p>" + "word " * 40 + "</p><p>Short one.</p><p>" + "more " * 30 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><article>{}</article></div>', '<form id="aspnetForm"><main>{}</main></form>',
+    '<form id="aspnetForm"><div>{}</div></form>', '<div class="post-content social">{}</div>', '<div class="sidebar">{}</div>',
+    '<main><section class="related-work">{}</section></main>', '<div class="has-ads"><div id="pageContent">{}</div></div>'])
+def test_wrappers_with_furniture_names_keep_the_article(page):
+    around = '<nav><a href=/>Home</a></nav>{}<div id="comments"><article><p>' + "A reader wrote this. " * 9 + "</p></article></div><footer>Imprint</footer>"
+    assert [len(line.split()) for line in html_text.main_text(around.format(page.format(LONG))).split("\n")] == [40, 2, 30]
+
+
+def test_links_in_a_row_are_no_main_text():
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Other story {i}</a>" for i in range(5)) + "</ul>"
+    page = f"<article><h1><a href=/>Title</a></h1>{LONG}{links}<p>The end.</p></article>"
+    assert [len(line.split()) for line in html_text.main_text(page).split("\n")] == [1, 40, 2, 30, 2]
+    # The labelled blocks decide, inside the content too.
+    kept = html_text.LABELLED + "\n".join(["1 5 0 3 1.0 3 1.0 3 1.0 1"] * 40)
+    assert "Other story 3" in html_text.main_text(page, kept)
+    assert html_text.main_text(page, "1 0 0 40 0.0 2 0.0 2 0.0 0") == ""
+
+
+def test_pages_with_clashing_columns_and_without_rows(spark):
+    pages = spark.createDataFrame([(1, "<p>" + "word " * 30, "old", 5), (1, None, "old", 5)], "page_id long, html string, text string, n_chars int")
+    assert sorted(map(tuple, html_text.extract_pages(pages).drop("html").collect())) == [(1, "", 0), (1, ("word " * 30).strip(), 149)]
+    assert html_text.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_short_conversations_are_one_row_each(spark):
+    # Made-up chats, read in batches that end within them.
+    turns = [(c, t, ("user", "assistant")[t % 2], f"c{c} t{t}") for c in range(400) for t in range(c % 9 + 1)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        rows = chat.format_chats(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    said = {c: "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for k, _, r, t in turns if k == c) for c in range(400)}
+    assert len(rows) == 400 and {r.conv_id: r.text for r in rows} == said
+    assert all((r.part, r.n_parts, r.n_turns) == (0, 1, r.conv_id % 9 + 1) for r in rows)
+
+
 def test_roles_are_repaired_at_least_cost(spark):
     # Made-up conversations; the second is longer than one piece.
     turns = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "yes"), (1, 3, "system", None)]
