@@ -61,3 +61,6 @@ SCHEMAS = {
     "request_log": FORECAST_REQUESTS,
     "holiday_dates": HOLIDAY_DATES,
 }
+
+# Columns a feed may lack: weather has defaults, the others are not computed with.
+OPTIONAL = frozenset({"temp", "humidity", "windSpeed", "code", "meter_sn", "name"})

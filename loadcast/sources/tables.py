@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.sources.schemas import SCHEMAS
+from loadcast.sources.schemas import OPTIONAL, SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,9 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet`` with the feed's schema.
 
     Columns the schema does not name are never read; projections and filters
-    applied later reach the Parquet scan.
+    applied later reach the Parquet scan. A feed without a column that its jobs
+    rely on is an error; an optional one that is missing reads as null.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    found = {column.lower() for column in spark.read.parquet(path).columns}
+    missing = [c for c in SCHEMAS[name].fieldNames() if c.lower() not in found and c not in OPTIONAL]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def meter_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loadcast.plans import merged
 from loadcast.operators import merge
-from loadcast.sources import station_csv
+from loadcast.sources import station_csv, tables
 from tests.oracle import assert_matches
 
 
@@ -92,3 +92,12 @@ def test_station_files_hold_the_merged_series(spark, odd, tmp_path):
         station_csv.read_series(spark, f"{tmp_path}/files", {"total_active_power": "power"})
     with pytest.raises(FileExistsError):
         merged.station_csv_files(spark, odd, f"{tmp_path}/files")
+
+
+def test_a_feed_without_a_needed_column_is_rejected(spark, tmp_path, odd):
+    readings = spark.read.parquet(f"{odd}/meter_readings.parquet")
+    readings.drop("total_active_power").write.parquet(f"{tmp_path}/a/meter_readings.parquet")
+    with pytest.raises(ValueError, match="no column total_active_power"):
+        tables.meter_readings(spark, f"{tmp_path}/a")
+    readings.drop("meter_sn").write.parquet(f"{tmp_path}/b/meter_readings.parquet")
+    assert tables.meter_readings(spark, f"{tmp_path}/b").where("meter_sn IS NULL").count() == readings.count()
