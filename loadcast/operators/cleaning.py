@@ -1,8 +1,8 @@
 """Per-station cleaning: imputation, quantile clipping, infinities, sigma clipping.
 
-Statistics are computed with partial aggregation per station into a small
-table (one row per station) that is broadcast back after a size check, so
-the series itself is never shuffled on the station alone.
+Statistics are aggregated per station, with partial results combined before
+the shuffle, and stored with one row per station. Their size is then known when
+Spark picks the join that brings them back to the series.
 """
 
 from __future__ import annotations
