@@ -4,6 +4,7 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,19 @@ def test_fit_and_scores_equal_a_plain_loop(spark, rows, monkeypatch):
         assert (r.errors[0].ape_points, r.errors[0].ape) == (len(ape), pytest.approx(sum(ape), rel=1e-4))
 
 
+def test_a_row_is_read_once_for_all_windows_that_reach_it(monkeypatch):
+    random, n = np.random.default_rng(3), 1000
+    load = 50 + random.normal(size=n)
+    block = pd.DataFrame({"a_load": load, "x_load": load, "rn": np.arange(n), "_halo": False, **{c: random.random(n) for c in wm.CALENDAR_INPUTS}})
+    job = pd.Series({"target": "load", "mean": 50.0, "scale": 1.0, "low": 0.0, "high": 99.0, "fit_from": 0, "fit_to": 600, "held_from": 600,
+                     "held_to": 600, "weights": None}, dtype=object)
+    read, made = [], wm.row_inputs
+    monkeypatch.setattr(wm, "row_inputs", lambda x, known, rows, *rest: read.append(len(rows)) or made(x, known, rows, *rest))
+    products = wm.block_sums(block, job, SMALL)
+    # 600 windows of 96 points each lie on 695 rows.
+    assert sum(read) == 695 and products[0] == 600 * 96
+
+
 def test_forecasts_ignore_the_rows_they_forecast(rows):
     jobs = wm.train(rows, jobs_of(rows), SMALL, epochs=1).drop("held_from", "held_to").withColumns({"held_from": F.lit(480), "held_to": F.lit(481)})
     changed = rows.withColumns({c: F.when(F.col("rn") >= 672, 1e6).otherwise(F.col(c)) for c in ("a_load", "x_load")})
