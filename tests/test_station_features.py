@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,15 @@ def test_fill_edge_cases(spark):
     out = {(r.station_ref_id, r.rn): r.v for r in series.forward_fill(df, ["v"], backfill=True).collect()}
     assert [out[("a", i)] for i in range(5)] == [2.0, 2.0, 2.0, 5.0, 5.0]
     assert out[("b", 0)] is None and out[("b", 1)] is None
+
+
+def test_statistics_of_trailing_frames_equal_the_window_functions(spark):
+    # Made-up loads with gaps, one longer than any frame, in blocks smaller than the series.
+    random = np.random.default_rng(6)
+    data = [("a", i, None if i % 7 == 3 or 100 < i < 130 else float(random.normal())) for i in range(300)]
+    rows = spark.createDataFrame(data, "station_ref_id string, rn long, v double")
+    expected = win.apply_windows(rows, win.rolling_columns(["v"], [4, 12]) + win.quantile_columns(["v"], 12), block_rows=64)
+    frames = {("v", 4): {"v_ma4": "mean", "v_std4": "std"}, ("v", 12): {"v_ma12": "mean", "v_std12": "std", "v_q10_12": 0.1, "v_q90_12": 0.9}}
+    found = series.without_halo(win.trailing_statistics(series.with_blocks(rows, 11, 0, 64), frames))
+    a, b = (t.orderBy("rn").select(*[c for f in frames.values() for c in f]).toPandas() for t in (expected, found))
+    assert (a.isna() == b.isna()).all(axis=None) and np.allclose(a, b, atol=1e-12, equal_nan=True)
