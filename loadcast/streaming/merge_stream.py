@@ -96,15 +96,14 @@ class MergeSink:
         if days:
             meter_log = self._log(spark, "meter_log", days)
             device_log = self._log(spark, "device_log", days)
+            reports = device_log.groupBy("instance_id", TS)
             # A report that names another station than before changes the slot it leaves as well.
-            left = device_log.join(device.select("instance_id", TS).distinct(), ["instance_id", TS], "left_semi")
-            touched = rows.select(KEY, TS).union(left.select(KEY, TS)).distinct()
+            named = reports.agg(F.collect_set(KEY).alias("stations"), F.max(BATCH).alias(BATCH)).where(F.col(BATCH) == batch_id)
+            touched = meter.select(KEY, TS).union(named.select(F.explode("stations"), TS)).distinct()
             m = meter_log.join(touched, [KEY, TS], "left_semi")
-            reports = device_log.join(touched, [KEY, TS], "left_semi").select("instance_id", TS).distinct()
-            d = device_log.join(reports, ["instance_id", TS], "left_semi")
             merged = merge.merge_station_power(
                 m.select(TS, KEY, "total_active_power", "ingested_at"),
-                d.select(TS, KEY, "instance_id", "power_send", "power_use", "ingested_at")).withColumn("present", F.lit(True))
+                device_log.select(TS, KEY, "instance_id", "power_send", "power_use", "ingested_at")).withColumn("present", F.lit(True))
             whole = touched.join(merged, [KEY, TS], "left").withColumn("present", F.col("present").isNotNull())
             self._write(whole, "merged", batch_id)
         rows.unpersist()
