@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from loadcast.operators import features as ft
 from loadcast.plans import pipelines as pl
 from loadcast.plans import station_features as sf
+from loadcast.runtime import path_exists
 
 
 def test_training_features_are_complete(spark, odd):
@@ -75,3 +76,16 @@ def test_training_features_hold_the_decomposition(spark, sf001):
         F.avg((F.abs(F.col("o.power_seasonal") - F.col("r.power_seasonal")) < 1e-9).cast("int")),
         F.stddev("o.power_seasonal"), F.stddev("o.not_use_power_trend")).first()
     assert both[0] > 0.98 and both[1] > 0 and both[2] > 0
+
+
+def test_the_raw_feature_table_is_deleted_once_it_is_filled(spark, sf001, monkeypatch):
+    stored, cut = {}, pl.cut_lineage
+
+    def kept(df, name="stage"):
+        stored[name] = found = cut(df, name)
+        return found
+
+    monkeypatch.setattr(pl, "cut_lineage", kept)
+    out = pl.training_features(spark, sf001)
+    path = stored["raw_features"].inputFiles()[0].rsplit("/", 1)[0]
+    assert not path_exists(spark, path) and out.count() > 0
