@@ -1,4 +1,5 @@
 import json
+import time
 
 import pandas as pd
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from loadcast.operators import features as ft
 from loadcast.plans import pipelines as pl
 from loadcast.plans import station_features as sf
-from loadcast.runtime import path_exists
+from loadcast.runtime import cut_lineage, path_exists
 
 
 def test_training_features_are_complete(spark, odd):
@@ -89,3 +90,19 @@ def test_the_raw_feature_table_is_deleted_once_it_is_filled(spark, sf001, monkey
     out = pl.training_features(spark, sf001)
     path = stored["raw_features"].inputFiles()[0].rsplit("/", 1)[0]
     assert not path_exists(spark, path) and out.count() > 0
+
+
+def test_a_stored_table_leaves_no_shuffled_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    stored = cut_lineage(spark.range(10_000).groupBy((F.col("id") % 5_003).alias("k")).count())
+    # Executors delete their files soon after they are told to.
+    until = time.time() + 5
+    while (left := shuffled() - before) and time.time() < until:
+        time.sleep(0.1)
+    assert not left and stored.count() == 5_003
