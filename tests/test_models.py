@@ -89,6 +89,17 @@ def test_a_row_is_read_once_for_all_windows_that_reach_it(monkeypatch):
     assert sum(read) == 695 and products[0] == 600 * 96
 
 
+def test_first_fit_visits_no_single_point():
+    random = np.random.default_rng(4)
+    there, levels = (random.random(300 + 95) < 0.9).astype(float), random.normal(size=(300, 3))
+
+    def alike(part, out):
+        out[:] = wm.by_slot(there)[part]
+
+    for plain, visited in zip(wm.plain_sums(there, levels), wm.weighted_sums(alike, levels)):
+        assert plain == pytest.approx(visited)
+
+
 def test_forecasts_ignore_the_rows_they_forecast(rows):
     jobs = wm.train(rows, jobs_of(rows), SMALL, epochs=1).drop("held_from", "held_to").withColumns({"held_from": F.lit(480), "held_to": F.lit(481)})
     changed = rows.withColumns({c: F.when(F.col("rn") >= 672, 1e6).otherwise(F.col(c)) for c in ("a_load", "x_load")})
