@@ -101,3 +101,8 @@ def test_a_feed_without_a_needed_column_is_rejected(spark, tmp_path, odd):
         tables.meter_readings(spark, f"{tmp_path}/a")
     readings.drop("meter_sn").write.parquet(f"{tmp_path}/b/meter_readings.parquet")
     assert tables.meter_readings(spark, f"{tmp_path}/b").where("meter_sn IS NULL").count() == readings.count()
+
+
+def test_device_reports_are_summed_without_sorting_them(spark, sf001):
+    plan = merged.device_power_sums(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
