@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.plans import merged
-from loadcast.operators import merge
+from loadcast.operators import merge, series
 from loadcast.sources import station_csv, tables
 from tests.oracle import assert_matches
 
@@ -68,6 +68,13 @@ def test_small_cases(spark):
     assert by["1716387625733984256"].use_sum == 0.0
 
 
+def test_merging_and_numbering_move_the_feeds_once(spark, sf001, monkeypatch):
+    plans, store = [], series.cut_lineage
+    monkeypatch.setattr(series, "cut_lineage", lambda df, *name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, *name))
+    series.number_rows(merged.merged_series(spark, sf001))
+    assert plans[0].count("Exchange hashpartitioning") == 1
+
+
 def test_a_report_sent_again_for_another_station_counts_there_alone(spark):
     rows = [("s1", 1, 5.0, "2025-03-03 00:01:00"), ("s2", 1, 7.0, "2025-03-03 02:00:00"), ("s1", 2, 1.0, "2025-03-03 00:01:00")]
     devices = spark.createDataFrame(rows, "station_ref_id string, instance_id long, power_send double, at string").select(
