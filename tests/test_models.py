@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.operators import window_model as wm
-from loadcast.plans import models, pooled_model
+from loadcast.plans import horizon, merged, models, pooled_model, station_features
 from loadcast.plans.pipelines import usable_request_history
 from loadcast.sources import registry
 
@@ -131,6 +131,14 @@ def test_station_models_beat_the_mean_and_the_week_before(spark, sf001):
     assert set(scores["mode"]) == {"recursive"}
 
 
+def test_scores_merge_the_feeds_once(spark, sf001, monkeypatch):
+    merges, merge = [], merged.merged_series
+    for module in (models, horizon, station_features):
+        monkeypatch.setattr(module, "merged_series", lambda *of: merges.append(of) or merge(*of))
+    models.station_model_scores(spark, sf001)
+    assert len(merges) == 1
+
+
 def test_fine_tuning_names_its_parent(spark, sf001):
     listed = models.finetune_station_models(spark, sf001, focus_days=(6, 7)).collect()
     parents = {r.version for r in listed if r.parent_version is None}
