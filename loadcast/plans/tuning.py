@@ -16,11 +16,20 @@ from loadcast.sources import registry
 SEARCHED = TARGETS[0]
 
 
+def try_settings(rows: DataFrame, trials: int = 10, seed: int = SELECTION_SEED) -> DataFrame:
+    """The MAPE or error of every station in ``rows`` under every trial's settings."""
+    jobs = window_jobs(rows, F.lit(0), F.col("n_rows"), row_counts(rows)).where(F.col("target") == SEARCHED)
+    return tr.run_trials(rows, jobs, tr.grid_trials(rows.sparkSession, SEARCH_SPACE, trials, seed), WEEK)
+
+
+def tune(rows: DataFrame, trials: int = 10, seed: int = SELECTION_SEED) -> DataFrame:
+    """Store all trials and each station's winner, and return the winners."""
+    return cut_lineage(tr.best_trials(cut_lineage(try_settings(rows, trials, seed), "trial_results")), "best_settings")
+
+
 def run_trials(spark: SparkSession, folder: str, trials: int = 10, seed: int = SELECTION_SEED) -> DataFrame:
     """Every station's MAPE or error under every trial's settings."""
-    rows = merged_rows(spark, folder)
-    jobs = window_jobs(rows, F.lit(0), F.col("n_rows"), row_counts(rows)).where(F.col("target") == SEARCHED)
-    return tr.run_trials(rows, jobs, tr.grid_trials(spark, SEARCH_SPACE, trials, seed), WEEK)
+    return try_settings(merged_rows(spark, folder), trials, seed)
 
 
 def best_trial(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,14 +39,13 @@ def best_trial(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_station_models(spark: SparkSession, folder: str, trials: int = 10, seed: int = SELECTION_SEED) -> DataFrame:
     """Search every station's settings; store all trials and the winners, and return the winners."""
-    results = cut_lineage(run_trials(spark, folder, trials, seed), "trial_results")
-    return cut_lineage(tr.best_trials(results), "best_settings")
+    return tune(merged_rows(spark, folder), trials, seed)
 
 
 def resolve_station_params(spark: SparkSession, folder: str) -> DataFrame:
     """The settings that each station's next model is trained with."""
     rows = merged_rows(spark, folder)
-    return tr.resolve_settings(rows.select(KEY).distinct(), tune_station_models(spark, folder))
+    return tr.resolve_settings(rows.select(KEY).distinct(), tune(rows))
 
 
 def refit(rows: DataFrame, jobs: DataFrame, settings: DataFrame) -> DataFrame:
@@ -53,7 +61,7 @@ def refit_best_params(spark: SparkSession, folder: str) -> DataFrame:
     """Train each station's final model on all its windows with its best settings, store it, and list what is stored."""
     rows = merged_rows(spark, folder)
     jobs = window_jobs(rows, F.lit(0), F.col("n_rows"), row_counts(rows))
-    settings = tr.resolve_settings(rows.select(KEY).distinct(), tune_station_models(spark, folder))
+    settings = tr.resolve_settings(rows.select(KEY).distinct(), tune(rows))
     head = F.struct("target", *SCALERS, "weights", "state", F.lit(None).alias("best_epoch"), F.lit(None).alias("history"))
     final = refit(rows, jobs, settings).where("weights is not null").groupBy(KEY, *DEFAULT_SETTINGS).agg(
         F.first("n_rows").alias("data_points"), F.first("fit_to").alias("training_samples"), F.sort_array(F.collect_list(head.cast(registry.HEAD))).alias("heads"))

@@ -43,6 +43,13 @@ def test_stations_without_a_winner_get_the_default_settings(spark):
     assert found["b"] == {KEY: "b", "tuned": False, **DEFAULT_SETTINGS}
 
 
+def test_settings_are_searched_and_resolved_on_one_merge(spark, sf001, monkeypatch):
+    merges, merge = [], models.merged_series
+    monkeypatch.setattr(models, "merged_series", lambda *of: merges.append(of) or merge(*of))
+    found = tuning.resolve_station_params(spark, sf001)
+    assert len(merges) == 1 and found.count() == merge(spark, sf001).select(KEY).distinct().count()
+
+
 def test_search_payoff_reports_every_station(spark, sf001):
     found = tuning.search_payoff(spark, sf001, trials=4).toPandas()
     n = models.row_counts(models.merged_rows(spark, sf001)).where("n_rows >= 2017").count()
