@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,31 @@ def test_first_fit_visits_no_single_point():
         assert plain == pytest.approx(visited)
 
 
+def test_weights_follow_errors_and_skip_missing_readings():
+    random, windows = np.random.default_rng(5), 300
+    there, levels = (random.random(windows + 95) < 0.9).astype(float), random.normal(size=(windows, 3))
+    missed, shared = random.normal(size=windows + 95) * there, random.normal(size=windows)
+    by_row, by_window, total = np.zeros((windows + 95, 4)), np.zeros(windows), 0.0
+    for w in range(windows):
+        for row in range(w, w + 96):
+            if there[row]:
+                error = abs(missed[row] + shared[w])
+                by_row[row] += np.append(1, levels[w]) / max(error, wm.NEAREST)
+                by_window[w] += 1 / max(error, wm.NEAREST)
+                total += error
+    for found, wanted in zip(wm.inverse_error_sums(missed, there, shared, levels), (by_row, by_window, total)):
+        assert found == pytest.approx(wanted)
+
+
+def test_small_blocks_spread_over_tasks(rows, monkeypatch):
+    monkeypatch.setattr(wm, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(wm, "TASK_BLOCKS", 1)
+    jobs = wm.cut_lineage(jobs_of(rows))
+    found = wm.over_blocks(rows, jobs, SMALL, [KEY], {"n": ("long", pa.int64())}, lambda block, own: own[[KEY]].assign(n=len(block)))
+    # Two stations have four blocks each, which by their size would be one task's.
+    assert found.count() == 8 and found.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_forecasts_ignore_the_rows_they_forecast(rows):
     jobs = wm.train(rows, jobs_of(rows), SMALL, epochs=1).drop("held_from", "held_to").withColumns({"held_from": F.lit(480), "held_to": F.lit(481)})
     changed = rows.withColumns({c: F.when(F.col("rn") >= 672, 1e6).otherwise(F.col(c)) for c in ("a_load", "x_load")})
